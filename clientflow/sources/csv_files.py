@@ -80,7 +80,9 @@ def parse_csv_lines(
         fields.alias("_fields"),
     )
     rows = staged.where(F.col("_reason").isNull()).select(
-        *[_unquote(F.col("_fields")[i]).alias(c) for i, c in enumerate(columns)],
+        # ``get`` yields null out of range: the optimizer may evaluate field
+        # extraction on malformed lines before the reason filter.
+        *[_unquote(F.get(F.col("_fields"), i)).alias(c) for i, c in enumerate(columns)],
         "source_file",
         "line_no",
     )
