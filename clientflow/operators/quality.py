@@ -143,7 +143,11 @@ def column_constraints(bronze: DataFrame) -> DataFrame:
 
     One pass with one conditional count per rule; always eight rows.
     """
-    typed = type_rows(bronze)
+    return constraint_counts(type_rows(bronze))
+
+
+def constraint_counts(typed: DataFrame) -> DataFrame:
+    """Violation and raw-null counts per rule over rows typed by ``type_rows``."""
     checks = rule_checks(typed)
     aggs: list[Column] = []
     for name in RULE_ORDER:

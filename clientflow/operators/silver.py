@@ -23,7 +23,7 @@ from clientflow.functions.conversions import (
     to_month,
 )
 from clientflow.operators.numbering import with_surrogate_id
-from clientflow.rules import DEFAULT_RULES, ProductRules
+from clientflow.rules import DEFAULT_RULES, ProductRules, fold
 from clientflow.schemas import RAW_COLUMNS, SILVER_COLUMNS
 
 # Column rules in the order a quarantined row reports its first failure.
@@ -49,10 +49,13 @@ def rule_checks(typed: DataFrame) -> dict[str, Column]:
 def type_rows(bronze: DataFrame, rules: ProductRules = DEFAULT_RULES) -> DataFrame:
     """Add typed ``*_v`` columns, the activity flag and ``reason`` (null when valid).
 
-    The activity flag reads the raw, untrimmed product in the same projection
-    that trims it, so a leading blank defeats the prefix patterns.
+    The activity flag reads the raw, untrimmed product, so a leading blank
+    defeats the prefix patterns. The folded raw product is computed once in
+    its own projection; being used by several tests, the optimizer keeps it
+    there instead of repeating it inside each test.
     """
-    typed = bronze.select(
+    staged = bronze.select("*", fold(F.col("product_type")).alias("_raw_folded"))
+    typed = staged.select(
         "*",
         to_client_id(F.col("client_id")).alias("client_id_v"),
         to_month(F.col("month_date_transaction")).alias("month_v"),
@@ -69,8 +72,10 @@ def type_rows(bronze: DataFrame, rules: ProductRules = DEFAULT_RULES) -> DataFra
         RULE_ORDER[1:],
         F.when(checks[RULE_ORDER[0]], F.lit(RULE_ORDER[0])),
     )
-    flag = rules.activity(F.col("product_type"), F.col("is_approved_v"), F.col("client_action_v"))
-    return typed.withColumn("reason", reason).withColumn("flag_v", flag)
+    flag = rules.activity(
+        F.col("product_type"), F.col("is_approved_v"), F.col("client_action_v"), F.col("_raw_folded")
+    )
+    return typed.withColumn("reason", reason).withColumn("flag_v", flag).drop("_raw_folded")
 
 
 def valid_rows(typed: DataFrame) -> DataFrame:

@@ -18,8 +18,8 @@ from clientflow.operators.numbering import number_rows, with_surrogate_id
 from clientflow.operators.silver import (
     backfill_registration as backfill_rows,
     build_quarantine,
-    build_silver,
     first_month_per_client as first_months,
+    repair_registration,
     type_rows,
     valid_rows,
 )
@@ -29,12 +29,13 @@ from clientflow.plans.pipeline import (
     run_csv_lifecycle_matrix,
     run_layers,
     run_lifecycle_matrix,
+    stage_typed,
     write_gold,
     write_silver,
 )
-from clientflow.schemas import GOLD, RAW_COLUMNS
+from clientflow.schemas import GOLD, RAW_COLUMNS, SILVER_COLUMNS
 from clientflow.sources.csv_files import export_csv, parse_csv_lines, read_csv_files
-from clientflow.sources.tables import layer_root, read_bronze, read_table
+from clientflow.sources.tables import layer_root, read_bronze, read_table, spread_small_scan
 
 
 def table_path(source_dir: str, name: str) -> str:
@@ -43,13 +44,12 @@ def table_path(source_dir: str, name: str) -> str:
 
 def raw(spark: SparkSession, source_dir: str) -> DataFrame:
     """The raw transaction rows (bronze layout), read with an all-text schema."""
-    return read_bronze(spark, table_path(source_dir, "txn_raw"))
+    return spread_small_scan(read_bronze(spark, table_path(source_dir, "txn_raw")))
 
 
 def csv_lines(spark: SparkSession, source_dir: str) -> DataFrame:
-    return spark.read.parquet(table_path(source_dir, "txn_csv_lines")).select(
-        "source_file", "line_no", "line"
-    )
+    lines = spark.read.parquet(table_path(source_dir, "txn_csv_lines"))
+    return spread_small_scan(lines.select("source_file", "line_no", "line"))
 
 
 def supplied_gold(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -64,14 +64,15 @@ def _valid(spark: SparkSession, source_dir: str) -> DataFrame:
     return valid_rows(type_rows(raw(spark, source_dir)))
 
 
-def _silver(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Silver rows computed in the plan, without storing them."""
-    return build_silver(raw(spark, source_dir))
+def _silver(spark: SparkSession, source_dir: str, job: str) -> DataFrame:
+    """Silver rows for a report: raw rows typed once and stored, the rest in the plan."""
+    staged = stage_typed(spark, raw(spark, source_dir), _paths(spark, job).typed)
+    return repair_registration(valid_rows(staged)).select(*SILVER_COLUMNS)
 
 
-def _gold(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Gold computed in the plan from unstored silver (for read-only reports)."""
-    return gold_ops.build_gold(_silver(spark, source_dir))
+def _gold(spark: SparkSession, source_dir: str, job: str) -> DataFrame:
+    """Gold for a report, from the staged silver rows, without storing it."""
+    return gold_ops.build_gold(_silver(spark, source_dir, job))
 
 
 # Conversions and product rules -------------------------------------------
@@ -172,23 +173,23 @@ def registration_consistency(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def silver_row_count(spark: SparkSession, source_dir: str) -> DataFrame:
-    return quality.silver_row_count(_silver(spark, source_dir))
+    return quality.silver_row_count(_silver(spark, source_dir, "silver_row_count"))
 
 
 def count_by_flag(spark: SparkSession, source_dir: str) -> DataFrame:
-    return quality.count_by_flag(_silver(spark, source_dir))
+    return quality.count_by_flag(_silver(spark, source_dir, "count_by_flag"))
 
 
 def distinct_directions(spark: SparkSession, source_dir: str) -> DataFrame:
-    return quality.distinct_directions(_silver(spark, source_dir))
+    return quality.distinct_directions(_silver(spark, source_dir, "distinct_directions"))
 
 
 def product_profile(spark: SparkSession, source_dir: str) -> DataFrame:
-    return quality.product_profile(_silver(spark, source_dir))
+    return quality.product_profile(_silver(spark, source_dir, "product_profile"))
 
 
 def sorted_silver_review(spark: SparkSession, source_dir: str) -> DataFrame:
-    return quality.sorted_silver_review(_silver(spark, source_dir))
+    return quality.sorted_silver_review(_silver(spark, source_dir, "sorted_silver_review"))
 
 
 def number_activity_rows(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -208,23 +209,23 @@ def gold_client_month(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def gold_keep_other_only(spark: SparkSession, source_dir: str) -> DataFrame:
     """Gold that also keeps client-months with only non-banking money, as inactive rows."""
-    return gold_ops.build_gold(_silver(spark, source_dir), keep_other_only=True)
+    return gold_ops.build_gold(_silver(spark, source_dir, "gold_keep_other_only"), keep_other_only=True)
 
 
 def tpv_banking(spark: SparkSession, source_dir: str) -> DataFrame:
-    return gold_ops.tpv_banking(_silver(spark, source_dir))
+    return gold_ops.tpv_banking(_silver(spark, source_dir, "tpv_banking"))
 
 
 def tpv_other(spark: SparkSession, source_dir: str) -> DataFrame:
-    return gold_ops.tpv_other(_silver(spark, source_dir))
+    return gold_ops.tpv_other(_silver(spark, source_dir, "tpv_other"))
 
 
 def dropped_client_months(spark: SparkSession, source_dir: str) -> DataFrame:
-    return gold_ops.dropped_client_months(_silver(spark, source_dir))
+    return gold_ops.dropped_client_months(_silver(spark, source_dir, "dropped_client_months"))
 
 
 def tpv_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
-    return gold_ops.tpv_by_month(_gold(spark, source_dir))
+    return gold_ops.tpv_by_month(_gold(spark, source_dir, "tpv_by_month"))
 
 
 def layer_rebuild(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -240,15 +241,15 @@ def layer_rebuild(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def monthly_active_clients(spark: SparkSession, source_dir: str) -> DataFrame:
     # Built gold has one row per client and month, so a row count is the distinct count.
-    return lifecycle.monthly_active_clients(_gold(spark, source_dir), distinct=False)
+    return lifecycle.monthly_active_clients(_gold(spark, source_dir, "monthly_active_clients"), distinct=False)
 
 
 def approx_monthly_active_clients(spark: SparkSession, source_dir: str) -> DataFrame:
-    return lifecycle.approx_monthly_active_clients(_gold(spark, source_dir))
+    return lifecycle.approx_monthly_active_clients(_gold(spark, source_dir, "approx_monthly_active_clients"))
 
 
 def lifecycle_summary(spark: SparkSession, source_dir: str) -> DataFrame:
-    return lifecycle.lifecycle_summary(_gold(spark, source_dir))
+    return lifecycle.lifecycle_summary(_gold(spark, source_dir, "lifecycle_summary"))
 
 
 def lifecycle_matrix(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -257,19 +258,19 @@ def lifecycle_matrix(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def lifecycle_matrix_calendar(spark: SparkSession, source_dir: str) -> DataFrame:
-    return lifecycle.lifecycle_matrix(_gold(spark, source_dir), adjacency="calendar")
+    return lifecycle.lifecycle_matrix(_gold(spark, source_dir, "lifecycle_matrix_calendar"), adjacency="calendar")
 
 
 def lifecycle_matrix_all_months(spark: SparkSession, source_dir: str) -> DataFrame:
-    return lifecycle.lifecycle_matrix(_gold(spark, source_dir), months=(1, 2, 3, 4, 5, 6))
+    return lifecycle.lifecycle_matrix(_gold(spark, source_dir, "lifecycle_matrix_all_months"), months=(1, 2, 3, 4, 5, 6))
 
 
 def reconcile_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
-    return lifecycle.reconcile_metrics(_gold(spark, source_dir))
+    return lifecycle.reconcile_metrics(_gold(spark, source_dir, "reconcile_metrics"))
 
 
 def adjacency_comparison(spark: SparkSession, source_dir: str) -> DataFrame:
-    return lifecycle.adjacency_comparison(_gold(spark, source_dir))
+    return lifecycle.adjacency_comparison(_gold(spark, source_dir, "adjacency_comparison"))
 
 
 # Raw-layer operations -----------------------------------------------------

@@ -12,13 +12,15 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from clientflow.operators import gold as gold_ops
 from clientflow.operators import lifecycle
 from clientflow.operators import quality
-from clientflow.operators.silver import build_quarantine, build_silver
+from clientflow.operators.numbering import with_surrogate_id
+from clientflow.operators.silver import quarantine_rows, repair_registration, type_rows, valid_rows
 from clientflow.rules import DEFAULT_RULES, ProductRules
-from clientflow.schemas import GOLD, SILVER
+from clientflow.schemas import GOLD, RAW_COLUMNS, SILVER, SILVER_COLUMNS
 from clientflow.sources.csv_files import parse_csv_lines
 from clientflow.sources.tables import read_table, write_layer
 
@@ -40,6 +42,10 @@ class LayerPaths:
     def malformed(self) -> str:
         return f"{self.root}/bronze_malformed"
 
+    @property
+    def typed(self) -> str:
+        return f"{self.root}/_typed_raw"
+
     @property
     def silver(self) -> str:
         return f"{self.root}/silver"
@@ -53,6 +59,33 @@ class LayerPaths:
         return f"{self.root}/gold"
 
 
+def stage_typed(
+    spark: SparkSession,
+    bronze: DataFrame,
+    path: str,
+    rules: ProductRules = DEFAULT_RULES,
+) -> DataFrame:
+    """Type and check every raw row once, store the result, and return it as stored.
+
+    Quarantine, constraint counts, the registration repair and silver all read
+    this table, so the raw text is parsed once; filters on the typed columns
+    (validity, zero registration) reach the Parquet scan. Raw text is kept
+    only for rows that break a rule, the ones the quarantine reports. The
+    stored table also cuts the lineage: a lost executor recomputes from here,
+    not from the raw files.
+    """
+    typed = type_rows(with_surrogate_id(bronze), rules)
+    invalid = F.col("reason").isNotNull()
+    lineage = [c for c in ("source_file", "line_no") if c in typed.columns]
+    kept = typed.select(
+        *lineage,
+        *[F.when(invalid, F.col(c)).alias(c) for c in RAW_COLUMNS],
+        *[c for c in typed.columns if c.endswith("_v") or c in ("id", "reason")],
+    )
+    write_layer(kept, path)
+    return spark.read.parquet(path)
+
+
 def write_silver(
     spark: SparkSession,
     bronze: DataFrame,
@@ -70,11 +103,14 @@ def write_silver(
     """
     if on_invalid not in ON_INVALID:
         raise ValueError(f"on_invalid must be one of {ON_INVALID}")
+    staged = stage_typed(spark, bronze, paths.typed, rules)
     if on_invalid == "fail":
-        quality.assert_no_violations(quality.column_constraints(bronze))
-    if "source_file" in bronze.columns:
-        write_layer(build_quarantine(bronze, rules), paths.quarantine, mode=mode)
-    write_layer(build_silver(bronze, rules), paths.silver, (MONTH,), mode=mode)
+        quality.assert_no_violations(quality.constraint_counts(staged))
+    if "source_file" in staged.columns:
+        quarantine = quarantine_rows(staged).dropDuplicates(["source_file", "line_no"])
+        write_layer(quarantine, paths.quarantine, mode=mode)
+    silver = repair_registration(valid_rows(staged)).select(*SILVER_COLUMNS)
+    write_layer(silver, paths.silver, (MONTH,), mode=mode)
     return read_table(spark, paths.silver, SILVER)
 
 

@@ -42,8 +42,15 @@ BANKING_CODES = (
 
 
 def fold(col: Column) -> Column:
-    """Upper-case and strip Portuguese accents, for case/accent-blind matching."""
-    return F.translate(F.upper(col), ACCENTED, PLAIN)
+    """Upper-case and strip Portuguese accents, for case/accent-blind matching.
+
+    Accented letters are never ASCII, so the character-by-character
+    translation runs only on text holding a multi-byte character.
+    """
+    upper = F.upper(col)
+    return F.when(F.octet_length(col) == F.char_length(col), upper).otherwise(
+        F.translate(upper, ACCENTED, PLAIN)
+    )
 
 
 @dataclass(frozen=True)
@@ -52,16 +59,22 @@ class ProductRules:
     exclude_patterns: tuple[str, ...] = EXCLUDE_PATTERNS
     banking_codes: tuple[str, ...] = BANKING_CODES
 
-    def matches_patterns(self, raw_product: Column) -> Column:
-        """True when the (untrimmed) product passes the include and exclude patterns."""
-        folded = fold(raw_product)
+    def matches_patterns(self, raw_product: Column, folded: Column | None = None) -> Column:
+        """True when the (untrimmed) product passes the include and exclude patterns.
+
+        ``folded`` may pass ``fold(raw_product)`` computed once in an earlier
+        projection, so the nine tests share it.
+        """
+        folded = fold(raw_product) if folded is None else folded
         include = reduce(lambda a, b: a | b, [folded.like(p) for p in self.include_patterns])
         exclude = reduce(lambda a, b: a | b, [folded.like(p) for p in self.exclude_patterns])
         return include & ~exclude
 
-    def activity(self, raw_product: Column, approved: Column, client_action: Column) -> Column:
+    def activity(
+        self, raw_product: Column, approved: Column, client_action: Column, folded: Column | None = None
+    ) -> Column:
         """Silver's activity flag: approved, client-initiated and pattern-matched."""
-        return approved & client_action & self.matches_patterns(raw_product)
+        return approved & client_action & self.matches_patterns(raw_product, folded)
 
     def in_banking_list(self, stored_product: Column) -> Column:
         """Gold's money rule: the stored product is one of the banking codes."""

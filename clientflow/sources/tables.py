@@ -105,3 +105,17 @@ def cut_lineage(df: DataFrame, spark: SparkSession, label: str, schema: StructTy
 def with_received_date(bronze: DataFrame) -> DataFrame:
     """Add the UTC load date, the bronze partition column."""
     return bronze.withColumn("received_date", F.to_date(F.col("received_at")))
+
+
+def spread_small_scan(df: DataFrame) -> DataFrame:
+    """Spread a scan over all cores when it yields fewer splits than there are cores.
+
+    A small input file with one row group is one split, so every row-wise
+    step above it would run in a single task. Large inputs have far more
+    splits than cores and pass through unchanged. The round-robin exchange is
+    shared by every branch of the plan that reads the same scan.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
