@@ -8,10 +8,7 @@ asked, so rerunning a build never duplicates rows.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from clientflow.schemas import BRONZE, GOLD, SILVER
@@ -84,29 +81,6 @@ def layer_root(spark: SparkSession, job: str) -> str:
     return f"{shared_root(spark)}/clientflow/{job}"
 
 
-def scratch_path(spark: SparkSession, label: str) -> str:
-    """A fresh folder name under the shared root, unique to this call."""
-    return f"{shared_root(spark)}/clientflow/_scratch/{label}-{uuid.uuid4().hex}"
-
-
-def cut_lineage(df: DataFrame, spark: SparkSession, label: str, schema: StructType | None = None) -> DataFrame:
-    """Materialise ``df`` as Parquet in the shared folder and read it back.
-
-    Used where a plan would otherwise be evaluated twice with non-repeatable
-    results, or where a long lineage should not be recomputed after a lost
-    executor.
-    """
-    path = scratch_path(spark, label)
-    df.write.parquet(path)
-    out = spark.read.parquet(path) if schema is None else spark.read.schema(schema).parquet(path)
-    return out.select(*df.columns)
-
-
-def with_received_date(bronze: DataFrame) -> DataFrame:
-    """Add the UTC load date, the bronze partition column."""
-    return bronze.withColumn("received_date", F.to_date(F.col("received_at")))
-
-
 def spread_small_scan(df: DataFrame) -> DataFrame:
     """Spread a scan over all cores when it yields fewer splits than there are cores.
 

@@ -60,11 +60,7 @@ def test_ordered_outputs(spark, folder):
 def test_silver_laws(spark, folder):
     path, con = folder
     silver = jobs.silver_transactions(spark, path)
-    valid = con.execute(
-        "SELECT count(*) FROM (" + expected_sql.SILVER_ROW_COUNT_SQL + ")"
-    ).fetchone()
-    assert silver.count() == jobs.silver_row_count(spark, path).first()[0]
-    assert valid[0] == 1
+    assert silver.count() == con.execute(expected_sql.SILVER_ROW_COUNT_SQL).fetchone()[0]
     assert silver.select("id").distinct().count() == silver.count()
     assert silver.where("id <= 0").count() == 0
     numbered = jobs.number_activity_rows(spark, path)

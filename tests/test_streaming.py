@@ -56,8 +56,8 @@ def test_gold_upsert_equals_batch_gold_after_restart(spark, landed):
     paths = StreamPaths(os.path.join(scratch, "tables"))
     landing = os.path.join(scratch, "landing")
     glob_path = _land(spark, landing, batches[:1])
+    # Stop after the first delivery, then resume from the checkpoint with two more.
     upsert_gold(spark, read_deliveries(spark, glob_path), paths)
-    _land(spark, landing + "2", [])
     for i, b in enumerate(batches[1:], start=1):
         folder = os.path.join(landing, f"delivery-{i:05d}")
         spark.createDataFrame(b, BRONZE).coalesce(1).write.parquet(folder)
