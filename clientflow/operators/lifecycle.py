@@ -31,11 +31,13 @@ ADJACENCIES = ("row", "calendar")
 def collapse_copies(gold: DataFrame) -> DataFrame:
     """Keep one of each group of whole-row copies of a supplied gold table.
 
-    The exchange is on ``client_id``, which also serves the history windows
-    that follow, so collapsing costs no extra shuffle. Copies are rare, so a
-    map-side pre-aggregation would not shrink the data anyway.
+    Copies are first collapsed inside each input task (a partial aggregate
+    before the exchange), so even a group of copies holding a large share of
+    the table reaches the shuffle as at most one row per task. The history
+    windows that follow shuffle the collapsed rows again by ``client_id``;
+    that second exchange moves at most one row per distinct gold row.
     """
-    return gold.repartition(CLIENT).dropDuplicates()
+    return gold.dropDuplicates()
 
 
 def _active() -> Column:

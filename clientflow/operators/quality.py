@@ -116,7 +116,12 @@ def product_profile(silver: DataFrame, rules: ProductRules = DEFAULT_RULES) -> D
 
 
 def sorted_silver_review(silver: DataFrame) -> DataFrame:
-    """All silver rows without the registration month, in ascending month order."""
+    """All silver rows without the registration month, in ascending month order.
+
+    Rows of a month are ordered by ``id``. A month alone has too few values
+    for the range partitioning of a global sort: each month would land in one
+    task. The unique id lets the sort split a month over many tasks.
+    """
     return silver.select(
         "id",
         "client_id",
@@ -127,7 +132,7 @@ def sorted_silver_review(silver: DataFrame) -> DataFrame:
         "is_approved",
         "total_value",
         "is_activity_transaction_banking",
-    ).orderBy("month_date_transaction")
+    ).orderBy("month_date_transaction", "id")
 
 
 def silver_row_count(silver: DataFrame) -> DataFrame:

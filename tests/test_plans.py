@@ -1,6 +1,6 @@
 """Plan shape: no Python in the hot path, filters and columns reach the scan."""
 
-import os
+import re
 
 from clientflow.plans import jobs
 
@@ -21,12 +21,21 @@ def test_reports_prune_columns(spark, small_dir):
     assert "ReadSchema: struct<source_file:string,line_no:bigint,received_at:timestamp>" in scan
 
 
-def test_supplied_gold_reuses_one_exchange(spark, small_dir):
-    plan = _plan(jobs.lifecycle_matrix_supplied(spark, small_dir))
-    exchanges = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
-    assert len(exchanges) == 1, plan
+def test_supplied_gold_collapses_copies_before_shuffling(spark, small_dir):
+    lines = _plan(jobs.lifecycle_matrix_supplied(spark, small_dir)).splitlines()
+    exchanges = [i for i, line in enumerate(lines) if "Exchange hashpartitioning" in line]
+    scan = [i for i, line in enumerate(lines) if "FileScan parquet" in line][0]
+    partial = [i for i, line in enumerate(lines) if "HashAggregate" in line and exchanges[-1] < i < scan]
+    assert partial, "\n".join(lines)
+    assert any("hashpartitioning(client_id" in lines[i] for i in exchanges), "\n".join(lines)
 
 
 def test_active_filter_pushed_to_supplied_scan(spark, small_dir):
     plan = _plan(jobs.monthly_active_supplied(spark, small_dir))
     assert "PushedFilters: [IsNotNull(is_active_banking), EqualTo(is_active_banking,true)]" in plan
+
+
+def test_review_sort_splits_months(spark, small_dir):
+    plan = _plan(jobs.sorted_silver_review(spark, small_dir))
+    pattern = r"rangepartitioning\(month_date_transaction#\d+ ASC NULLS FIRST, id#\d+L? ASC NULLS FIRST"
+    assert re.search(pattern, plan), plan
