@@ -122,3 +122,63 @@ def tpv_by_month(gold: DataFrame) -> DataFrame:
         )
         .orderBy("month_date_transaction")
     )
+
+
+def money_conservation(silver: DataFrame, rules: ProductRules = DEFAULT_RULES) -> DataFrame:
+    """Per month and direction, approved silver money against where gold puts it.
+
+    The money of each approved silver row reaches exactly one place: a gold
+    banking total, a gold non-banking total, or a client-month that gold
+    drops (approved non-banking rows but no banking row). A direction other
+    than IN or OUT reaches none. ``gap`` is the silver money not found in any
+    of them, and ``balanced`` is true when it is zero; a sound load balances
+    on every row.
+
+    Each side is reduced to a few rows per month by partial aggregation before
+    its shuffle, and the sides meet in a union and one final aggregate, not
+    a join. Gold and the dropped client-months share one (client, month)
+    aggregate of silver.
+    """
+    wide = "decimal(38,2)"
+    month = "month_date_transaction"
+    silver_side = (
+        silver.where(F.col("is_approved"))
+        .groupBy(month, "direction")
+        .agg(F.sum("total_value").alias("silver_money"))
+    )
+    gold_side = (
+        build_gold(silver, rules)
+        .groupBy(month)
+        .agg(
+            F.sum("total_tpv_in_banking").alias("in_banking"),
+            F.sum("total_tpv_in_outros").alias("in_other"),
+            F.sum("total_tpv_out_banking").alias("out_banking"),
+            F.sum("total_tpv_out_outros").alias("out_other"),
+        )
+        .selectExpr(
+            month,
+            "stack(2, 'IN', in_banking, in_other, 'OUT', out_banking, out_other)"
+            " as (direction, gold_banking, gold_other)",
+        )
+    )
+    dropped_side = (
+        dropped_client_months(silver, rules)
+        .groupBy(month)
+        .agg(F.sum("lost_in").alias("lost_in"), F.sum("lost_out").alias("lost_out"))
+        .selectExpr(month, "stack(2, 'IN', lost_in, 'OUT', lost_out) as (direction, dropped_other)")
+    )
+    measures = ["silver_money", "gold_banking", "gold_other", "dropped_other"]
+    sides = silver_side.unionByName(gold_side, allowMissingColumns=True).unionByName(
+        dropped_side, allowMissingColumns=True
+    )
+    totals = sides.groupBy(month, "direction").agg(
+        *[F.coalesce(F.sum(m), F.lit(0)).cast(wide).alias(m) for m in measures]
+    )
+    gap = (
+        F.col("silver_money") - F.col("gold_banking") - F.col("gold_other") - F.col("dropped_other")
+    ).cast(wide)
+    return (
+        totals.withColumn("gap", gap)
+        .withColumn("balanced", F.col("gap") == 0)
+        .orderBy(month, "direction")
+    )

@@ -224,6 +224,11 @@ def dropped_client_months(spark: SparkSession, source_dir: str) -> DataFrame:
     return gold_ops.dropped_client_months(_silver(spark, source_dir, "dropped_client_months"))
 
 
+def money_conservation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load gate for gold: silver money per month and direction against gold and dropped money."""
+    return gold_ops.money_conservation(_silver(spark, source_dir, "money_conservation"))
+
+
 def tpv_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
     return gold_ops.tpv_by_month(_gold(spark, source_dir, "tpv_by_month"))
 

@@ -89,3 +89,15 @@ def test_csv_job_equals_raw_job_over_parsed_rows(spark, folder):
     assert jobs.csv_lifecycle_matrix(spark, path).collect() == direct
     loaded = jobs.bronze_csv_ingest(spark, path)
     assert loaded.count() == rows.count()
+
+
+def test_money_conservation_balances_in_and_out(spark, folder):
+    path, _ = folder
+    rows = jobs.money_conservation(spark, path).collect()
+    assert rows
+    for r in rows:
+        if r["direction"] in ("IN", "OUT"):
+            assert r["balanced"] and r["gap"] == 0, r
+        else:
+            assert r["gold_banking"] == r["gold_other"] == r["dropped_other"] == 0, r
+            assert r["gap"] == r["silver_money"], r
