@@ -60,8 +60,22 @@ def build_gold(
 ) -> DataFrame:
     """Gold rows: client-months with a banking row, or with any approved row when
     ``keep_other_only`` (such rows are inactive, registration from their own rows)."""
-    totals = client_month_totals(silver, rules)
-    has_banking = F.col("banking_rows") > 0
+    return gold_from_totals(client_month_totals(silver, rules), keep_other_only)
+
+
+def kept_in_gold() -> Column:
+    """Over client-month totals: the client-month has a banking row, so gold keeps it."""
+    return F.col("banking_rows") > 0
+
+
+def dropped_from_gold() -> Column:
+    """Over client-month totals: approved non-banking rows but no banking row."""
+    return (F.col("banking_rows") == 0) & (F.col("other_rows") > 0)
+
+
+def gold_from_totals(totals: DataFrame, keep_other_only: bool = False) -> DataFrame:
+    """Gold rows from the per-client-month measures of :func:`client_month_totals`."""
+    has_banking = kept_in_gold()
     if keep_other_only:
         totals = totals.where(has_banking | (F.col("other_rows") > 0))
         registration = F.when(has_banking, F.col("registration_banking")).otherwise(
@@ -95,9 +109,13 @@ def tpv_other(silver: DataFrame, rules: ProductRules = DEFAULT_RULES) -> DataFra
 
 def dropped_client_months(silver: DataFrame, rules: ProductRules = DEFAULT_RULES) -> DataFrame:
     """Client-months gold drops: approved non-banking rows but no banking row."""
+    return dropped_from_totals(client_month_totals(silver, rules))
+
+
+def dropped_from_totals(totals: DataFrame) -> DataFrame:
+    """Dropped client-months from the measures of :func:`client_month_totals`."""
     return (
-        client_month_totals(silver, rules)
-        .where((F.col("banking_rows") == 0) & (F.col("other_rows") > 0))
+        totals.where(dropped_from_gold())
         .select(
             *GOLD_KEY,
             F.col("total_tpv_in_outros").alias("lost_in"),
@@ -134,10 +152,11 @@ def money_conservation(silver: DataFrame, rules: ProductRules = DEFAULT_RULES) -
     of them, and ``balanced`` is true when it is zero; a sound load balances
     on every row.
 
-    Each side is reduced to a few rows per month by partial aggregation before
-    its shuffle, and the sides meet in a union and one final aggregate, not
-    a join. Gold and the dropped client-months share one (client, month)
-    aggregate of silver.
+    The gold and dropped sides come from one pass over the (client, month)
+    totals that gold is built from, split by the same predicates as the gold
+    and dropped jobs. Each side is reduced to a few rows per month by partial
+    aggregation before its shuffle, and the sides meet in a union and one
+    final aggregate, not a join.
     """
     wide = "decimal(38,2)"
     month = "month_date_transaction"
@@ -146,39 +165,34 @@ def money_conservation(silver: DataFrame, rules: ProductRules = DEFAULT_RULES) -
         .groupBy(month, "direction")
         .agg(F.sum("total_value").alias("silver_money"))
     )
-    gold_side = (
-        build_gold(silver, rules)
+    kept, dropped = kept_in_gold(), dropped_from_gold()
+    gold_sides = (
+        client_month_totals(silver, rules)
         .groupBy(month)
         .agg(
-            F.sum("total_tpv_in_banking").alias("in_banking"),
-            F.sum("total_tpv_in_outros").alias("in_other"),
-            F.sum("total_tpv_out_banking").alias("out_banking"),
-            F.sum("total_tpv_out_outros").alias("out_other"),
+            F.sum(F.when(kept, F.col("total_tpv_in_banking"))).alias("in_banking"),
+            F.sum(F.when(kept, F.col("total_tpv_in_outros"))).alias("in_other"),
+            F.sum(F.when(dropped, F.col("total_tpv_in_outros"))).alias("lost_in"),
+            F.sum(F.when(kept, F.col("total_tpv_out_banking"))).alias("out_banking"),
+            F.sum(F.when(kept, F.col("total_tpv_out_outros"))).alias("out_other"),
+            F.sum(F.when(dropped, F.col("total_tpv_out_outros"))).alias("lost_out"),
         )
         .selectExpr(
             month,
-            "stack(2, 'IN', in_banking, in_other, 'OUT', out_banking, out_other)"
-            " as (direction, gold_banking, gold_other)",
+            "stack(2, 'IN', in_banking, in_other, lost_in, 'OUT', out_banking, out_other, lost_out)"
+            " as (direction, gold_banking, gold_other, dropped_other)",
         )
     )
-    dropped_side = (
-        dropped_client_months(silver, rules)
-        .groupBy(month)
-        .agg(F.sum("lost_in").alias("lost_in"), F.sum("lost_out").alias("lost_out"))
-        .selectExpr(month, "stack(2, 'IN', lost_in, 'OUT', lost_out) as (direction, dropped_other)")
-    )
     measures = ["silver_money", "gold_banking", "gold_other", "dropped_other"]
-    sides = silver_side.unionByName(gold_side, allowMissingColumns=True).unionByName(
-        dropped_side, allowMissingColumns=True
-    )
-    totals = sides.groupBy(month, "direction").agg(
+    sides = silver_side.unionByName(gold_sides, allowMissingColumns=True)
+    merged = sides.groupBy(month, "direction").agg(
         *[F.coalesce(F.sum(m), F.lit(0)).cast(wide).alias(m) for m in measures]
     )
     gap = (
         F.col("silver_money") - F.col("gold_banking") - F.col("gold_other") - F.col("dropped_other")
     ).cast(wide)
     return (
-        totals.withColumn("gap", gap)
+        merged.withColumn("gap", gap)
         .withColumn("balanced", F.col("gap") == 0)
         .orderBy(month, "direction")
     )

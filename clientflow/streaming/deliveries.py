@@ -10,6 +10,9 @@ Gold is kept current from mergeable per-(client, month) partial aggregates:
 sums, counts, minima and flags that combine across batches. A late row or a
 row that moves a client's first month only changes that client's partials, so
 each batch rewrites the gold rows of the clients it touched and nothing else.
+Every few batches the merged partials and the current gold are stored as a
+snapshot; later batches read the newest snapshot plus the batches after it,
+naming those partitions, so a batch's work does not grow with the stream's age.
 """
 
 from __future__ import annotations
@@ -20,16 +23,19 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.types import IntegerType, StructType
 
 from clientflow.operators.numbering import with_surrogate_id
 from clientflow.operators.silver import quarantine_rows, type_rows, valid_rows
 from clientflow.rules import DEFAULT_RULES, ProductRules
-from clientflow.schemas import BRONZE, GOLD_COLUMNS, MONEY, SILVER_COLUMNS
+from clientflow.schemas import BRONZE, GOLD, GOLD_COLUMNS, MONEY, SILVER_COLUMNS
 from clientflow.sources.tables import write_layer
 
 BATCH = "batch_id"
 CLIENT = "client_id"
 MONTH = "month_date_transaction"
+# Batches between two snapshots of the gold stream's partials and gold.
+SNAPSHOT_EVERY = 8
 
 
 @dataclass(frozen=True)
@@ -69,6 +75,35 @@ def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     write_layer(df.withColumn(BATCH, F.lit(batch_id)), path, (BATCH,), dynamic_partitions=True)
 
 
+def _last_snapshot_before(batch_id: int, every: int) -> int | None:
+    """The newest batch before ``batch_id`` that stores a snapshot (batches every-1, 2*every-1, ...)."""
+    last = (batch_id // every) * every - 1
+    return last if last >= 0 else None
+
+
+def _read_snapshot(spark: SparkSession, path: str, batch_id: int | None) -> DataFrame | None:
+    """The snapshot a batch stored, or None when there is none to use."""
+    if batch_id is None:
+        return None
+    try:
+        return spark.read.parquet(f"{path}/{BATCH}={batch_id}")
+    except AnalysisException:  # not stored (no rows, or snapshots were taken on another schedule)
+        return None
+
+
+def _read_batches(spark: SparkSession, path: str, first: int, last: int, schema: StructType) -> DataFrame:
+    """Rows that batches ``first``..``last`` wrote to a batch-keyed table.
+
+    Only those partitions are named and listed, however many batches the
+    table holds. A batch that wrote no rows has no partition.
+    """
+    ids = ",".join(str(i) for i in range(first, last + 1))
+    try:
+        return spark.read.option("basePath", path).parquet(f"{path}/{BATCH}={{{ids}}}")
+    except AnalysisException:  # none of these batches wrote a row
+        return spark.createDataFrame([], StructType(schema.fields).add(BATCH, IntegerType()))
+
+
 def _before(spark: SparkSession, path: str, batch_id: int, schema_ddl: str) -> DataFrame:
     """Rows that earlier batches wrote to a batch-keyed table (empty on the first)."""
     try:
@@ -177,9 +212,9 @@ def _partials(valid: DataFrame, rules: ProductRules) -> DataFrame:
     )
 
 
-def gold_from_partials(partials: DataFrame) -> DataFrame:
-    """Merge partials into gold rows: one per client-month with a banking row."""
-    merged = partials.groupBy(CLIENT, MONTH).agg(
+def merge_partials(partials: DataFrame) -> DataFrame:
+    """Combine partials into one row per client and month, with the same columns."""
+    return partials.groupBy(CLIENT, MONTH).agg(
         F.sum("banking_rows").alias("banking_rows"),
         F.sum("in_banking").alias("in_banking"),
         F.sum("out_banking").alias("out_banking"),
@@ -189,6 +224,11 @@ def gold_from_partials(partials: DataFrame) -> DataFrame:
         F.bool_or("zero_reg").alias("zero_reg"),
         F.bool_or("active").alias("active"),
     )
+
+
+def gold_from_partials(partials: DataFrame) -> DataFrame:
+    """Merge partials into gold rows: one per client-month with a banking row."""
+    merged = merge_partials(partials)
     # Every valid row leaves a partial row, so the smallest month is the first month.
     first = partials.groupBy(CLIENT).agg(F.min(MONTH).alias("first_month"))
     reg = F.least(
@@ -212,16 +252,41 @@ def gold_from_partials(partials: DataFrame) -> DataFrame:
 
 def current_gold(spark: SparkSession, gold_log: str) -> DataFrame:
     """Gold as of the last batch: each client's rows from the latest batch that touched it."""
-    log = spark.read.parquet(gold_log)
+    return _latest_rows(spark.read.parquet(gold_log))
+
+
+def _latest_rows(log: DataFrame) -> DataFrame:
     latest = log.groupBy(CLIENT).agg(F.max(BATCH).alias(BATCH))
     return log.join(latest, [CLIENT, BATCH], "left_semi").select(*GOLD_COLUMNS)
 
 
+def _partials_through(
+    spark: SparkSession, path: str, snapshots: str, batch_id: int, every: int, schema: StructType
+) -> DataFrame:
+    """All partials up to ``batch_id``: the newest snapshot before it plus the batches after that."""
+    base = _last_snapshot_before(batch_id, every)
+    snapshot = _read_snapshot(spark, snapshots, base)
+    if snapshot is None:
+        return spark.read.parquet(path).where(F.col(BATCH) <= batch_id).drop(BATCH)
+    return snapshot.unionByName(_read_batches(spark, path, base + 1, batch_id, schema).drop(BATCH))
+
+
+def _gold_through(spark: SparkSession, gold_log: str, snapshots: str, batch_id: int, every: int) -> DataFrame:
+    """Gold as of ``batch_id``: the newest gold snapshot before it, updated by later batches."""
+    base = _last_snapshot_before(batch_id, every)
+    snapshot = _read_snapshot(spark, snapshots, base)
+    if snapshot is None:
+        return _latest_rows(spark.read.parquet(gold_log).where(F.col(BATCH) <= batch_id))
+    later = _read_batches(spark, gold_log, base + 1, batch_id, GOLD)
+    return _latest_rows(snapshot.withColumn(BATCH, F.lit(base)).unionByName(later))
+
+
 def upsert_gold(
     spark: SparkSession,
     stream: DataFrame,
     paths: StreamPaths,
     rules: ProductRules = DEFAULT_RULES,
+    snapshot_every: int = SNAPSHOT_EVERY,
 ) -> DataFrame:
     """Keep gold current over a stream of deliveries; return gold after the last batch.
 
@@ -229,22 +294,35 @@ def upsert_gold(
     for every client in the batch, merge all of its partials into fresh gold
     rows and append them to the gold log under the batch id. A client whose
     later row makes a month lose all banking rows is impossible (rows are only
-    added), so a client's latest gold rows are complete.
+    added), so a client's latest gold rows are complete. Every
+    ``snapshot_every`` batches, the merged partials and the current gold are
+    stored under that batch id too; a replayed batch rewrites them.
     """
     partials_path = paths.table("gold_partials")
+    partials_snapshots = paths.table("gold_partials_snapshot")
     gold_log = paths.table("gold_log")
+    gold_snapshots = paths.table("gold_snapshot")
     quarantine_path = paths.table("gold_stream_quarantine")
+    handled: list[int] = []
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         typed = type_rows(batch, rules)
         _write_batch(quarantine_rows(typed), quarantine_path, batch_id)
         batch_partials = _partials(valid_rows(typed), rules)
         _write_batch(batch_partials, partials_path, batch_id)
-        partials = spark.read.parquet(partials_path).where(F.col(BATCH) <= batch_id).drop(BATCH)
+        partials = _partials_through(
+            spark, partials_path, partials_snapshots, batch_id, snapshot_every, batch_partials.schema
+        )
         touched = batch_partials.select(CLIENT).distinct()
         affected = partials.join(touched, CLIENT, "left_semi")
         _write_batch(gold_from_partials(affected), gold_log, batch_id)
+        if (batch_id + 1) % snapshot_every == 0:
+            _write_batch(merge_partials(partials), partials_snapshots, batch_id)
+            gold = _gold_through(spark, gold_log, gold_snapshots, batch_id, snapshot_every)
+            _write_batch(gold, gold_snapshots, batch_id)
+        handled.append(batch_id)
 
     _run(stream, handle, paths.checkpoint("gold"))
-    return current_gold(spark, gold_log)
-
+    if not handled:  # nothing new: the last batch id is not known here
+        return current_gold(spark, gold_log)
+    return _gold_through(spark, gold_log, gold_snapshots, handled[-1], snapshot_every)

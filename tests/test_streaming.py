@@ -51,21 +51,24 @@ def landed(spark, scratch):
     return rows, [first, second, tail], scratch
 
 
-def test_gold_upsert_equals_batch_gold_after_restart(spark, landed):
+@pytest.mark.parametrize("every", [1, 2, 8])
+def test_gold_upsert_equals_batch_gold_after_restart(spark, landed, every):
     rows, batches, scratch = landed
     paths = StreamPaths(os.path.join(scratch, "tables"))
     landing = os.path.join(scratch, "landing")
     glob_path = _land(spark, landing, batches[:1])
     # Stop after the first delivery, then resume from the checkpoint with two more.
-    upsert_gold(spark, read_deliveries(spark, glob_path), paths)
+    upsert_gold(spark, read_deliveries(spark, glob_path), paths, snapshot_every=every)
     for i, b in enumerate(batches[1:], start=1):
         folder = os.path.join(landing, f"delivery-{i:05d}")
         spark.createDataFrame(b, BRONZE).coalesce(1).write.parquet(folder)
         for f in os.listdir(folder):
             os.utime(os.path.join(folder, f), (1_000_000 + i, 1_000_000 + i))
-    gold = upsert_gold(spark, read_deliveries(spark, glob_path), paths)
+    gold = upsert_gold(spark, read_deliveries(spark, glob_path), paths, snapshot_every=every)
     all_rows = spark.createDataFrame(rows + batches[2], BRONZE)
     assert as_set(gold) == as_set(gold_ops.build_gold(build_silver(all_rows)))
+    snapshots = sorted(os.listdir(paths.table("gold_snapshot"))) if every <= 2 else []
+    assert [s for s in snapshots if s.startswith("batch_id=")] == {1: ["batch_id=0", "batch_id=1", "batch_id=2"], 2: ["batch_id=1"], 8: []}[every]
     reg = gold.where("client_id = 2 and month_date_transaction = 3").first()["registration_month_date"]
     assert reg == 1
 
