@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clientflow.operators import gold as gold_ops
-from clientflow.operators import lifecycle, quality
+from clientflow.operators import lifecycle, quality, revisions
 from clientflow.operators.numbering import number_rows, with_surrogate_id
 from clientflow.operators.silver import (
     backfill_registration as backfill_rows,
@@ -289,6 +289,11 @@ def arrival_lag_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     return quality.arrival_lag_profile(raw(spark, source_dir))
 
 
+def late_revision_window(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per arrival month, the gold months its rows changed and how far back they reach."""
+    return revisions.late_revision_window(type_rows(raw(spark, source_dir)))
+
+
 def csv_export(spark: SparkSession, source_dir: str) -> DataFrame:
     """Write the raw layer as CSV files and return what reading them back gives."""
     columns = RAW_COLUMNS + ["source_file", "line_no"]
