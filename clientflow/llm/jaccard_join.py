@@ -24,7 +24,7 @@ from clientflow.llm.words import SPACED_LOWER, hash_words, inside, mix, text_sli
 #: Bits by which tokens are told apart, besides their bucket.
 TOKEN_BITS = 48
 #: Entries that a task gathers before it sends them on.
-GATHER = 4_000_000
+GATHER = 3_000_000
 #: Members a document is compared with in each ordering.
 LEADERS = 8
 
@@ -189,7 +189,10 @@ def token_groups(sets: DataFrame, size: int) -> DataFrame:
 
 
 def open_to_others(groups: DataFrame, percent: int) -> DataFrame:
-    """Sets that other components' token unions cover by ``percent`` or more: only these can link further."""
+    """Sets that other components' token unions cover by ``percent`` or more: only these can link further.
+
+    Their tokens come in one order for all sets, those that few groups hold first.
+    """
     buckets = bucket_count(groups.sparkSession)
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -210,24 +213,32 @@ def open_to_others(groups: DataFrame, percent: int) -> DataFrame:
 
     def meet(table: pa.Table) -> pa.Table:
         rows = table.to_pylist()
-        sizes = [len(r["tokens"]) // 8 for r in rows]
         tokens = np.frombuffer(b"".join(r["tokens"] for r in rows), np.uint64)
         owners = np.frombuffer(b"".join(r["owners"] for r in rows), np.int64)
         order = np.argsort(tokens)
         heads = np.flatnonzero(np.r_[True, np.diff(tokens[order]) != 0])
         several = np.minimum.reduceat(owners[order], heads) != np.maximum.reduceat(owners[order], heads)
-        hit = among(tokens, tokens[order][heads][several])
-        ends = np.cumsum(sizes)
-        out = [(r["grp"], np.unique(tokens[e - s : e][hit[e - s : e]]).tobytes()) for r, s, e in zip(rows, sizes, ends, strict=True) if hit[e - s : e].any()]
-        return pa.table({"grp": pa.array([x[0] for x in out], pa.int64()), "shared": pa.array([x[1] for x in out], pa.binary())})
+        known, holders = tokens[order][heads][several], np.diff(np.r_[heads, len(tokens)])[several].astype(np.uint64)
+        out = []
+        for row in rows:
+            held = np.frombuffer(row["tokens"], np.uint64)
+            held = np.unique(held[among(held, known)])
+            if len(held):
+                out.append((row["grp"], held.tobytes(), holders[np.searchsorted(known, held)].tobytes()))
+        return pa.table({name: pa.array([x[i] for x in out], t) for i, (name, t) in enumerate((("grp", pa.int64()), ("shared", pa.binary()), ("holders", pa.binary())))})
 
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in batches:
             for row in part.to_pylist():
-                shared = np.sort(np.frombuffer(b"".join(row["shared"]), np.uint64))
+                shared, holders = (np.concatenate([np.frombuffer(x[k], np.uint64) for x in row["found"]]) for k in ("shared", "holders"))
+                order = np.argsort(shared)
+                shared, holders = shared[order], holders[order]
                 counts = np.frombuffer(row["counts"], np.int64)
                 tokens = np.frombuffer(row["tokens"], np.uint64)
-                held = np.r_[0, np.cumsum(among(tokens, shared))]
+                hit = among(tokens, shared)
+                held = np.r_[0, np.cumsum(hit)]
+                groups_of = np.zeros(len(tokens), np.uint64)
+                groups_of[hit] = holders[np.searchsorted(shared, tokens[hit])]
                 ends = np.cumsum(counts)
                 n = np.frombuffer(row["n"], np.int64)
                 some = np.flatnonzero(100 * (held[ends] - held[ends - counts]) >= percent * n)
@@ -236,22 +247,27 @@ def open_to_others(groups: DataFrame, percent: int) -> DataFrame:
                         pa.array(np.frombuffer(row["ids"], np.int64)[some]),
                         pa.array(np.frombuffer(row["components"], np.int64)[some]),
                         pa.array(n[some]),
-                        pa.array([tokens[ends[i] - counts[i] : ends[i]].tobytes() for i in some], pa.binary()),
+                        pa.array([rare_first(tokens[e - c : e], groups_of[e - c : e]).tobytes() for e, c in zip(ends[some], counts[some], strict=True)], pa.binary()),
                     ],
                     ["doc_id", "component", "n", "tokens"],
                 )
 
-    shared = groups.mapInArrow(send, "bucket int, grp long, owners binary, tokens binary").groupBy("bucket").applyInArrow(meet, "grp long, shared binary")
-    lists = shared.groupBy("grp").agg(F.collect_list("shared").alias("shared"))
+    shared = groups.mapInArrow(send, "bucket int, grp long, owners binary, tokens binary").groupBy("bucket").applyInArrow(meet, "grp long, shared binary, holders binary")
+    lists = shared.groupBy("grp").agg(F.collect_list(F.struct("shared", "holders")).alias("found"))
     return groups.join(lists, "grp").mapInArrow(choose, "doc_id long, component long, n long, tokens binary")
 
 
+def rare_first(tokens: np.ndarray, holders: np.ndarray) -> np.ndarray:
+    return tokens[np.lexsort((tokens, holders))]
+
+
 def remaining_links(sets: DataFrame, percent: int, size: int = 32, queries: int = 2048) -> DataFrame:
     """Every link between sets of different components.
 
-    Similar sets form groups. Two linked sets share a token among the first of
-    each, in token order, which leads a set to the groups that may hold its
-    partners. There the group's token union is counted first, and members are
+    Similar sets form groups. The tokens of all sets must come in one order.
+    Two linked sets share a token among the first of each, which leads a set to
+    the groups that may hold its partners; with rare tokens first, passages
+    that many texts hold lead nowhere. There the group's token union is counted first, and members are
     compared only if it covers the set well enough. A group that very many
     sets ask for is opened in several tasks.
     """

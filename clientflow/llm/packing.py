@@ -36,8 +36,8 @@ _SCREEN = np.uint64((1 << 22) - 1)
 
 
 def bucket_count(spark: SparkSession) -> int:
-    """Buckets for a session: several for each shuffle partition, which are sized to the data."""
-    return min(4 * int(spark.conf.get("spark.sql.shuffle.partitions")), 1 << 16)
+    """Buckets for a session: as many as shuffle partitions, which are sized to the data."""
+    return min(int(spark.conf.get("spark.sql.shuffle.partitions")), 1 << 16)
 
 
 def pack(values: np.ndarray) -> bytes:

@@ -23,7 +23,7 @@ from clientflow.llm.words import SPACED, hash_words, inside, text_bytes, text_sl
 #: Bits that tell blocks apart, besides their bucket; whole windows are compared with all bits.
 BLOCK_BITS = 48
 #: Rolling runs that a task gathers before it sends them on.
-GATHER = 4_000_000
+GATHER = 3_000_000
 
 _MARKS = "doc_id long, places binary"
 
@@ -46,6 +46,7 @@ def met_anchors(documents: DataFrame, block: int) -> DataFrame:
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rolling: list[np.ndarray] = []
+        anchors: list[tuple] = []
 
         def flush() -> Iterator[pa.RecordBatch]:
             # A place counts twice at most: more tell nothing about who else holds the words.
@@ -54,6 +55,9 @@ def met_anchors(documents: DataFrame, block: int) -> DataFrame:
             third = np.zeros(len(hashes), bool)
             third[2:] = hashes[2:] == hashes[:-2]
             yield from _batches(list(seen(hashes[~third], buckets, BLOCK_BITS)))
+            own, found, number = (np.concatenate(x) for x in zip(*anchors, strict=True))
+            anchors.clear()
+            yield from _batches(list(deal(ASK, bucket_of(found, buckets), own, found & np.uint64((1 << BLOCK_BITS) - 1), number)))
 
         for whole in batches:
             for part in text_slices(whole):
@@ -63,9 +67,7 @@ def met_anchors(documents: DataFrame, block: int) -> DataFrame:
                 place = np.arange(len(found)) - np.repeat(np.cumsum(counts) - counts, counts)
                 anchor = place % block == 0
                 own = np.repeat(part.column("doc_id").to_numpy(), counts)[anchor]
-                low = found[anchor] & np.uint64((1 << BLOCK_BITS) - 1)
-                number = (place[anchor] // block).astype(np.uint64)
-                yield from _batches(list(deal(ASK, bucket_of(found[anchor], buckets), own, low, number)))
+                anchors.append((own, found[anchor], (place[anchor] // block).astype(np.uint64)))
                 rolling.append(found)
                 if sum(map(len, rolling)) >= GATHER:
                     yield from flush()
