@@ -22,14 +22,14 @@ def trim_spaces(col: Column) -> Column:
 def to_client_id(raw: Column) -> Column:
     """ASCII digits, value 0..4294967295, leading zeros allowed; else null."""
     t = trim_spaces(raw)
-    value = F.when(t.rlike("^[0-9]+$"), t.try_cast("bigint"))
+    value = F.when(t.rlike(r"^[0-9]+\z"), t.try_cast("bigint"))
     return F.when(value <= F.lit(MAX_CLIENT_ID), value)
 
 
 def to_month(raw: Column) -> Column:
     """Optionally signed ASCII digits fitting a 32-bit int; else null."""
     t = trim_spaces(raw)
-    return F.when(t.rlike("^[+-]?[0-9]+$"), t.try_cast("int"))
+    return F.when(t.rlike(r"^[+-]?[0-9]+\z"), t.try_cast("int"))
 
 
 def to_boolean(raw: Column) -> Column:
@@ -51,7 +51,7 @@ def to_amount(raw: Column) -> Column:
     become null through ``try_cast``.
     """
     t = normalize_amount_text(raw)
-    ok = t.rlike(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)$")
+    ok = t.rlike(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)\z")
     return F.when(ok, t.try_cast("decimal(18,2)"))
 
 

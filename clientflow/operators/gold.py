@@ -63,6 +63,13 @@ def build_gold(
     return gold_from_totals(client_month_totals(silver, rules), keep_other_only)
 
 
+def active_banking_rows(silver: DataFrame, rules: ProductRules = DEFAULT_RULES) -> DataFrame:
+    """Client and month of each row that makes its client-month active in gold."""
+    return silver.where(
+        F.col("is_approved") & F.col("is_activity_transaction_banking") & rules.in_banking_list(F.col("product_type"))
+    ).select(*GOLD_KEY)
+
+
 def kept_in_gold() -> Column:
     """Over client-month totals: the client-month has a banking row, so gold keeps it."""
     return F.col("banking_rows") > 0

@@ -174,11 +174,14 @@ def monthly_active_clients(gold: DataFrame, distinct: bool = True) -> DataFrame:
     )
 
 
-def approx_monthly_active_clients(gold: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of monthly active clients, for dashboards."""
+def approx_monthly_active_clients(active: DataFrame, rsd: float = 0.01) -> DataFrame:
+    """HyperLogLog++ estimate of monthly active clients, for dashboards.
+
+    ``active`` has client and month of every active row, repeats allowed, so
+    no gold table is needed.
+    """
     return (
-        gold.where(F.col("is_active_banking"))
-        .groupBy(MONTH)
+        active.groupBy(MONTH)
         .agg(F.approx_count_distinct(CLIENT, rsd).cast("double").alias("approx_active_clients"))
         .orderBy(MONTH)
     )

@@ -18,7 +18,11 @@ from clientflow.rules import DEFAULT_RULES, ProductRules
 WIDE_MONEY = "decimal(38,2)"
 
 
-def late_revision_window(typed: DataFrame, rules: ProductRules = DEFAULT_RULES) -> DataFrame:
+def late_revision_window(
+    typed: DataFrame,
+    rules: ProductRules = DEFAULT_RULES,
+    first_month: tuple[int, int] = (2026, 1),
+) -> DataFrame:
     """Per arrival month (UTC) and transaction month: gold rows changed and how far back.
 
     ``typed`` is the output of :func:`clientflow.operators.silver.type_rows`
@@ -29,6 +33,9 @@ def late_revision_window(typed: DataFrame, rules: ProductRules = DEFAULT_RULES)
     gold drops change nothing and are not counted. Rows without an arrival
     time form their own group with a null arrival month.
 
+    Transaction months are ordinals; ``first_month`` is the year and calendar
+    month that ordinal 1 stands for.
+
     Columns: ``arrival_month`` (yyyy-MM), ``month_date_transaction``,
     ``months_back`` (calendar months from the transaction month to the
     arrival month), ``gold_rows_changed``, ``approved_rows``, ``tpv_in`` and
@@ -67,9 +74,9 @@ def late_revision_window(typed: DataFrame, rules: ProductRules = DEFAULT_RULES)
         F.sum("value_in").alias("value_in"),
         F.sum("value_out").alias("value_out"),
     )
-    kept = arrivals.where(F.max("has_banking").over(Window.partitionBy(*key)))
-    m = F.col("month_date_transaction")
-    month_index = F.expr("month_date_transaction div 100") * 12 + m % 100
+    in_gold = F.max("has_banking").over(Window.partitionBy(*key))
+    kept = arrivals.withColumn("in_gold", in_gold).where("in_gold")
+    month_index = F.col("month_date_transaction") + (first_month[0] * 12 + first_month[1] - 1)
     changed = (
         kept.groupBy("arrival_month", "arrival_index", "month_date_transaction")
         .agg(

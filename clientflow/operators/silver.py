@@ -116,13 +116,13 @@ def repair_registration(valid: DataFrame) -> DataFrame:
 
     Only the zero-registration rows meet the per-client minimum in a join;
     every other row passes through without a shuffle. The minimum is reduced
-    map-side to one row per client and task before its exchange, and adaptive
-    execution splits a hot client's zero rows across tasks (skew join) or
-    broadcasts the minimum when it is small. Output columns keep ``valid``'s
-    order.
+    map-side to one row per client and task before its exchange, and is
+    checkpointed: adaptive execution splits the rows of a hot client over
+    tasks only when neither side of the join is an aggregate. Output columns
+    keep ``valid``'s order.
     """
     reg = F.col("registration_month_date")
-    first = first_month_per_client(valid)
+    first = first_month_per_client(valid).checkpoint()
     zero = (
         valid.where(reg == 0)
         .join(first, "client_id", "inner")
@@ -134,7 +134,7 @@ def repair_registration(valid: DataFrame) -> DataFrame:
 
 def backfill_registration(valid: DataFrame) -> DataFrame:
     """Valid rows with registration 0 and the month each is repaired to."""
-    first = first_month_per_client(valid)
+    first = first_month_per_client(valid).checkpoint()
     return (
         valid.where(F.col("registration_month_date") == 0)
         .join(first, "client_id", "inner")

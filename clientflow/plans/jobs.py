@@ -9,6 +9,8 @@ earlier run left there.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,12 +32,11 @@ from clientflow.plans.pipeline import (
     run_layers,
     run_lifecycle_matrix,
     stage_typed,
-    write_gold,
     write_silver,
 )
 from clientflow.schemas import GOLD, RAW_COLUMNS, SILVER_COLUMNS
 from clientflow.sources.csv_files import export_csv, parse_csv_lines, read_csv_files
-from clientflow.sources.tables import layer_root, read_bronze, read_table, spread_small_scan
+from clientflow.sources.tables import layer_root, read_bronze, read_table
 
 
 def table_path(source_dir: str, name: str) -> str:
@@ -44,12 +45,12 @@ def table_path(source_dir: str, name: str) -> str:
 
 def raw(spark: SparkSession, source_dir: str) -> DataFrame:
     """The raw transaction rows (bronze layout), read with an all-text schema."""
-    return spread_small_scan(read_bronze(spark, table_path(source_dir, "txn_raw")))
+    return read_bronze(spark, table_path(source_dir, "txn_raw"))
 
 
 def csv_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     lines = spark.read.parquet(table_path(source_dir, "txn_csv_lines"))
-    return spread_small_scan(lines.select("source_file", "line_no", "line"))
+    return lines.select("source_file", "line_no", "line")
 
 
 def supplied_gold(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -66,7 +67,8 @@ def _valid(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def _silver(spark: SparkSession, source_dir: str, job: str) -> DataFrame:
     """Silver rows for a report: raw rows typed once and stored, the rest in the plan."""
-    staged = stage_typed(spark, raw(spark, source_dir), _paths(spark, job).typed)
+    folder = f"{_paths(spark, job).typed}_{uuid.uuid4().hex}"  # a call's rows stay readable while others run
+    staged = stage_typed(spark, raw(spark, source_dir), folder)
     return repair_registration(valid_rows(staged)).select(*SILVER_COLUMNS)
 
 
@@ -75,6 +77,11 @@ def _gold(spark: SparkSession, source_dir: str, job: str) -> DataFrame:
     return gold_ops.build_gold(_silver(spark, source_dir, job))
 
 
+def _unrepaired_gold(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Gold for reports that do not look at the registration month: nothing is repaired or stored."""
+    return gold_ops.build_gold(_valid(spark, source_dir))
+
+
 # Conversions and product rules -------------------------------------------
 
 
@@ -173,23 +180,23 @@ def registration_consistency(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def silver_row_count(spark: SparkSession, source_dir: str) -> DataFrame:
-    return quality.silver_row_count(_silver(spark, source_dir, "silver_row_count"))
+    return quality.silver_row_count(_valid(spark, source_dir))
 
 
 def count_by_flag(spark: SparkSession, source_dir: str) -> DataFrame:
-    return quality.count_by_flag(_silver(spark, source_dir, "count_by_flag"))
+    return quality.count_by_flag(_valid(spark, source_dir))
 
 
 def distinct_directions(spark: SparkSession, source_dir: str) -> DataFrame:
-    return quality.distinct_directions(_silver(spark, source_dir, "distinct_directions"))
+    return quality.distinct_directions(_valid(spark, source_dir))
 
 
 def product_profile(spark: SparkSession, source_dir: str) -> DataFrame:
-    return quality.product_profile(_silver(spark, source_dir, "product_profile"))
+    return quality.product_profile(_valid(spark, source_dir))
 
 
 def sorted_silver_review(spark: SparkSession, source_dir: str) -> DataFrame:
-    return quality.sorted_silver_review(_silver(spark, source_dir, "sorted_silver_review"))
+    return quality.sorted_silver_review(valid_rows(type_rows(with_surrogate_id(raw(spark, source_dir)))))
 
 
 def number_activity_rows(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -217,20 +224,20 @@ def tpv_banking(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def tpv_other(spark: SparkSession, source_dir: str) -> DataFrame:
-    return gold_ops.tpv_other(_silver(spark, source_dir, "tpv_other"))
+    return gold_ops.tpv_other(_valid(spark, source_dir))
 
 
 def dropped_client_months(spark: SparkSession, source_dir: str) -> DataFrame:
-    return gold_ops.dropped_client_months(_silver(spark, source_dir, "dropped_client_months"))
+    return gold_ops.dropped_client_months(_valid(spark, source_dir))
 
 
 def money_conservation(spark: SparkSession, source_dir: str) -> DataFrame:
     """Load gate for gold: silver money per month and direction against gold and dropped money."""
-    return gold_ops.money_conservation(_silver(spark, source_dir, "money_conservation"))
+    return gold_ops.money_conservation(_valid(spark, source_dir))
 
 
 def tpv_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
-    return gold_ops.tpv_by_month(_gold(spark, source_dir, "tpv_by_month"))
+    return gold_ops.tpv_by_month(_unrepaired_gold(spark, source_dir))
 
 
 def layer_rebuild(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -246,11 +253,11 @@ def layer_rebuild(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def monthly_active_clients(spark: SparkSession, source_dir: str) -> DataFrame:
     # Built gold has one row per client and month, so a row count is the distinct count.
-    return lifecycle.monthly_active_clients(_gold(spark, source_dir, "monthly_active_clients"), distinct=False)
+    return lifecycle.monthly_active_clients(_unrepaired_gold(spark, source_dir), distinct=False)
 
 
 def approx_monthly_active_clients(spark: SparkSession, source_dir: str) -> DataFrame:
-    return lifecycle.approx_monthly_active_clients(_gold(spark, source_dir, "approx_monthly_active_clients"))
+    return lifecycle.approx_monthly_active_clients(gold_ops.active_banking_rows(_valid(spark, source_dir)))
 
 
 def lifecycle_summary(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -275,7 +282,7 @@ def reconcile_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def adjacency_comparison(spark: SparkSession, source_dir: str) -> DataFrame:
-    return lifecycle.adjacency_comparison(_gold(spark, source_dir, "adjacency_comparison"))
+    return lifecycle.adjacency_comparison(_unrepaired_gold(spark, source_dir))
 
 
 # Raw-layer operations -----------------------------------------------------
@@ -426,9 +433,3 @@ def lifecycle_matrix_supplied(spark: SparkSession, source_dir: str, strict: bool
 def lifecycle_matrix_supplied_calendar(spark: SparkSession, source_dir: str) -> DataFrame:
     gold = lifecycle.collapse_copies(supplied_gold(spark, source_dir))
     return lifecycle.lifecycle_matrix(gold, adjacency="calendar", check_key=True)
-
-
-def write_gold_from(spark: SparkSession, silver: DataFrame, job: str) -> DataFrame:
-    """Store gold built from a given silver under a job's folder."""
-    return write_gold(spark, silver, _paths(spark, job))
-

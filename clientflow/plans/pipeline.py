@@ -22,7 +22,7 @@ from clientflow.operators.silver import quarantine_rows, repair_registration, ty
 from clientflow.rules import DEFAULT_RULES, ProductRules
 from clientflow.schemas import GOLD, RAW_COLUMNS, SILVER, SILVER_COLUMNS
 from clientflow.sources.csv_files import parse_csv_lines
-from clientflow.sources.tables import read_table, write_layer
+from clientflow.sources.tables import read_table, table_exists, write_layer
 
 MONTH = "month_date_transaction"
 ON_INVALID = ("quarantine", "fail")
@@ -110,6 +110,9 @@ def write_silver(
         quarantine = quarantine_rows(staged).dropDuplicates(["source_file", "line_no"])
         write_layer(quarantine, paths.quarantine, mode=mode)
     silver = repair_registration(valid_rows(staged)).select(*SILVER_COLUMNS)
+    if mode == "append" and table_exists(spark, paths.silver):
+        last = read_table(spark, paths.silver, SILVER).agg(F.max("id")).first()[0] or 0
+        silver = silver.withColumn("id", F.col("id") + F.lit(last))
     write_layer(silver, paths.silver, (MONTH,), mode=mode)
     return read_table(spark, paths.silver, SILVER)
 
@@ -123,12 +126,14 @@ def write_gold(
 ) -> DataFrame:
     """Aggregate silver into gold and replace the gold table; return gold as stored.
 
-    Gold comes out of one ``groupBy(client_id, month)``, so client and month
-    identify each row by construction; no separate key pass is needed.
+    The stored table is checked: client and month must identify each row.
     """
     gold = gold_ops.build_gold(silver, rules, keep_other_only)
     write_layer(gold, paths.gold, (MONTH,))
-    return read_table(spark, paths.gold, GOLD)
+    stored = read_table(spark, paths.gold, GOLD)
+    if not quality.key_check(stored).isEmpty():
+        raise ValueError(f"client and month repeat in {paths.gold}")
+    return stored
 
 
 def run_layers(

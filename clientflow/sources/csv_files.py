@@ -22,9 +22,8 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from clientflow.schemas import RAW_COLUMNS
 
-# A comma splits fields only when an even number of quotes follows it, that is
-# when it lies outside any quoted field (the whole line is balanced).
-FIELD_SPLIT = r',(?=(?:[^"]*"[^"]*")*[^"]*\z)'
+# Stands for a comma between fields while a line is parsed; no line holds a line feed.
+FIELD_END = "\n"
 
 # Null marker for reading: a lone NUL character, never a whole field of text data.
 NULL_MARKER = "\u0000"
@@ -41,6 +40,19 @@ CSV_OPTIONS = {
 }
 
 
+def _split_fields(line: Column) -> Column:
+    """Fields of a line with balanced quotes: commas split only outside quotes.
+
+    Cut at its quotes, the line alternates between text outside and inside
+    them, so one pass over the pieces finds the commas that count.
+    """
+    pieces = F.transform(
+        F.split(line, '"', -1),
+        lambda piece, i: F.when(i % 2 == 0, F.replace(piece, F.lit(","), F.lit(FIELD_END))).otherwise(piece),
+    )
+    return F.split(F.array_join(pieces, '"'), FIELD_END, -1)
+
+
 def _unquote(field: Column) -> Column:
     """Field text: enclosing quotes removed and doubled quotes undone; empty is null."""
     n = F.length(field)
@@ -71,7 +83,7 @@ def parse_csv_lines(
         "source_file", "line_no", "line", text.alias("_text")
     ).where(F.col("_text") != "")
     quotes = F.length("_text") - F.length(F.replace(F.col("_text"), F.lit('"'), F.lit("")))
-    fields = F.split(F.col("_text"), FIELD_SPLIT, -1)
+    fields = _split_fields(F.col("_text"))
     staged = staged.select(
         "*",
         F.when(quotes % 2 == 1, F.lit("unbalanced_quote"))

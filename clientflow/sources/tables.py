@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from clientflow.schemas import BRONZE, GOLD, SILVER
+from clientflow.schemas import BRONZE
 
 WRITE_MODES = ("overwrite", "append")
 
@@ -30,14 +30,6 @@ def read_bronze(spark: SparkSession, path: str) -> DataFrame:
     return read_table(spark, path, BRONZE)
 
 
-def read_silver(spark: SparkSession, path: str) -> DataFrame:
-    return read_table(spark, path, SILVER)
-
-
-def read_gold(spark: SparkSession, path: str) -> DataFrame:
-    return read_table(spark, path, GOLD)
-
-
 def write_layer(
     df: DataFrame,
     path: str,
@@ -81,15 +73,7 @@ def layer_root(spark: SparkSession, job: str) -> str:
     return f"{shared_root(spark)}/clientflow/{job}"
 
 
-def spread_small_scan(df: DataFrame) -> DataFrame:
-    """Spread a scan over all cores when it yields fewer splits than there are cores.
-
-    A small input file with one row group is one split, so every row-wise
-    step above it would run in a single task. Large inputs have far more
-    splits than cores and pass through unchanged. The round-robin exchange is
-    shared by every branch of the plan that reads the same scan.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores)
+def table_exists(spark: SparkSession, path: str) -> bool:
+    """Whether something is stored at a path, on whatever file system it names."""
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(target)
