@@ -105,7 +105,7 @@ def deal(kind: int, to: np.ndarray, ids: np.ndarray, hashes: np.ndarray | None,
         yield (
             int(bucket), kind, pack(own.view(np.uint64)), pack(counts.astype(np.uint64)),
             None if hashes is None else pack(hashes[part]), None if values is None else pack(values[part]),
-        )
+        )
 
 
 def home(ids: np.ndarray, buckets: int) -> np.ndarray:
