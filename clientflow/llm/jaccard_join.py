@@ -300,8 +300,9 @@ def remaining_links(sets: DataFrame, percent: int, size: int = 32, queries: int
     keyed = sets.select("doc_id", "component", "n", "tokens").mapInArrow(least, f"least long, {columns}")
     members = spread(keyed, "least", "doc_id").mapInArrow(number, f"grp long, {columns}").checkpoint()
     first = members.mapInArrow(prefixes, "grp long, doc_id long, component long, first array<long>").select("grp", "doc_id", "component", F.explode("first").alias("token"))
-    unions = first.select("token", "grp", F.col("component").alias("other")).distinct()
-    pairs = first.select("token", "doc_id", "component").join(unions, "token").where("component <> other").select("doc_id", "grp").distinct().checkpoint()
+    unions = first.groupBy("token", "grp").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+    asking = first.select("token", "doc_id", "component").join(unions, "token").where("component <> low OR component <> high")
+    pairs = asking.select("doc_id", "grp").distinct().checkpoint()
     parts = pairs.groupBy("grp").agg(F.ceil(F.count("*") / queries).cast("int").alias("parts")).checkpoint()
     asked = pairs.join(parts, "grp").select("doc_id", "grp", F.pmod(F.xxhash64("doc_id"), "parts").cast("int").alias("part"))
     asked = asked.join(members.drop("grp"), "doc_id")
