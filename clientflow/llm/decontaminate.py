@@ -9,6 +9,7 @@ the whole run is compared, and neighbouring runs join up to whole passages.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -103,11 +104,28 @@ def _matches(part: pa.RecordBatch, index: ItemWindows) -> pa.RecordBatch:
         spans[row] = [{"start": a, "end": b} for a, b in edges.reshape(-1, 2).tolist()]
         names[row] = sorted({str(index.names[i]) for i in items if index.names[i] is not None})
     return pa.RecordBatch.from_arrays(
-        [part.column("doc_id"), pa.array(np.diff(offsets).astype(np.int64)), pa.array(spans, _SPANS), pa.array(names, pa.list_(pa.string()))],
-        ["doc_id", "n_words", "spans", "items"],
+        [*part.columns[:-1], pa.array(np.diff(offsets).astype(np.int64)), pa.array(spans, _SPANS), pa.array(names, pa.list_(pa.string()))],
+        [*part.schema.names[:-1], "n_words", "spans", "items"],
     )
 
 
+def join_spans(spans: list[dict]) -> list[dict]:
+    """The same words in as few spans as possible, in order."""
+    joined: list[dict] = []
+    for span in sorted(spans, key=lambda s: s["start"]):
+        if joined and span["start"] <= joined[-1]["end"]:
+            joined[-1]["end"] = max(joined[-1]["end"], span["end"])
+        else:
+            joined.append(dict(span))
+    return joined
+
+
+def _join_passes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for part in batches:
+        spans = pa.array([join_spans(x) for x in part.column("spans").to_pylist()], _SPANS)
+        yield part.set_column(part.schema.get_field_index("spans"), "spans", spans)
+
+
 def find_benchmark_text(documents: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
     """Mark the words of each document that lie in a passage shared with a benchmark item.
 
@@ -126,17 +144,17 @@ def find_benchmark_text(documents: DataFrame, benchmark: DataFrame, window: int
     empty benchmark nothing is marked.
 
     The benchmark goes to every task. That is bounded: one larger than
-    ``PART_BYTES`` is taken in parts, each in a pass of its own, and the passes
-    meet by ``doc_id``.
+    ``PART_BYTES`` is taken in parts, each in a pass of its own. The passes meet
+    by ``doc_id`` and text, and give what a single pass would.
     """
     spark = documents.sparkSession
     items = benchmark.select(F.col("item_id").cast("string").alias("item_id"), F.col("text").cast("string").alias("text")).where("text IS NOT NULL")
     size = items.select(F.sum(F.octet_length("text"))).first()[0] or 0
     parts = size // PART_BYTES + 1
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    schema = "doc_id long, n_words long, spans array<struct<start:long,end:long>>, items array<string>"
+    schema = "n_words long, spans array<struct<start:long,end:long>>, items array<string>"
 
-    def one_pass(number: int) -> DataFrame:
+    def one_pass(texts: DataFrame, keys: str, number: int) -> DataFrame:
         own = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == number).toArrow()
         sent = spark.sparkContext.broadcast(own)
 
@@ -146,15 +164,21 @@ def find_benchmark_text(documents: DataFrame, benchmark: DataFrame, window: int
                 for part in text_slices(whole):
                     yield _matches(part, index)
 
-        return texts.mapInArrow(find, schema)
+        return texts.mapInArrow(find, f"{keys}, {schema}")
 
-    found = one_pass(0)
     if parts == 1:
-        return found
-    for number in range(1, parts):
-        found = found.union(one_pass(number))
-    return found.groupBy("doc_id").agg(
+        return one_pass(texts, "doc_id long", 0)
+    keyed = texts.select("doc_id", F.sha2("text", 256).alias("digest"), "text")
+    passes = [one_pass(keyed, "doc_id long, digest string", k).withColumn("pass", F.lit(k)) for k in range(parts)]
+    # Rows alike in id and text have one result: they travel as one row with their number.
+    once = reduce(DataFrame.union, passes).groupBy("doc_id", "digest", "pass").agg(
+        F.count("*").alias("copies"), *[F.first(c).alias(c) for c in ("n_words", "spans", "items")]
+    )
+    found = once.groupBy("doc_id", "digest").agg(
+        F.max("copies").alias("copies"),
         F.max("n_words").alias("n_words"),
-        F.array_distinct(F.flatten(F.collect_list("spans"))).alias("spans"),
+        F.flatten(F.collect_list("spans")).alias("spans"),
         F.array_sort(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items"),
     )
+    joined = found.select("copies", "doc_id", "n_words", "spans", "items").mapInArrow(_join_passes, f"copies long, doc_id long, {schema}")
+    return joined.withColumn("copy", F.explode(F.sequence(F.lit(1).cast("long"), "copies"))).drop("copies", "copy")

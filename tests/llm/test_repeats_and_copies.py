@@ -3,6 +3,7 @@
 from collections import Counter
 from itertools import combinations
 
+from clientflow.llm import decontaminate
 from clientflow.llm.decontaminate import find_benchmark_text
 from clientflow.llm.jaccard_join import jaccard_components
 from clientflow.llm.repeated_passages import remove_repeats
@@ -65,6 +66,21 @@ def test_benchmark_passages(spark, documents, prose):
     assert found == {1: ([(9, 21)], ["1"]), 2: ([(1, 5)], ["2"]), 3: ([], []), 4: ([], []), 5: ([(0, 12)], [])}
 
 
+def test_benchmark_in_parts_gives_the_same_rows(spark, documents, prose, monkeypatch):
+    words = prose(30, 60).split()
+    items = [(k, " ".join(words[k : k + 15])) for k in range(0, 45, 5)]
+    tests = spark.createDataFrame([*items, (None, prose(31, 12))], "item_id long, text string")
+    whole = " ".join(words)
+    rows = documents([(1, whole), (1, whole), (1, prose(31, 12)), (None, " ".join(words[:20])), (None, prose(32, 20)), (None, None), (2, ""), (3, None)])
+
+    def found():
+        return sorted(repr(r) for r in find_benchmark_text(rows, tests).collect())
+
+    one = found()
+    monkeypatch.setattr(decontaminate, "PART_BYTES", 300)
+    assert len(one) == 8 and found() == one
+
+
 def test_empty_tables(documents, spark):
     none = documents([])
     assert remove_repeats(none).count() == jaccard_components(none).count() == 0
