@@ -10,6 +10,7 @@ and no repeat is missed.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -25,14 +26,14 @@ BLOCK_BITS = 48
 #: Rolling runs that a task gathers before it sends them on.
 GATHER = 3_000_000
 
-_MARKS = "doc_id long, places binary"
+_MARKS = "key long, places binary"
 
 
 def _places(table: pa.Table) -> pa.Table:
     """One row for each document that has answers: the places they name, sorted."""
     own, starts, values = by_document(table)
     marks = [np.unique(values[a:b]).astype(np.int64).tobytes() for a, b in zip(starts[:-1], starts[1:], strict=True)] if len(own) else []
-    return pa.table({"doc_id": pa.array(own, pa.int64()), "places": pa.array(marks, pa.binary())})
+    return pa.table({"key": pa.array(own, pa.int64()), "places": pa.array(marks, pa.binary())})
 
 
 def _batches(rows: list[tuple]) -> Iterator[pa.RecordBatch]:
@@ -40,6 +41,15 @@ def _batches(rows: list[tuple]) -> Iterator[pa.RecordBatch]:
         yield batch(rows[k : k + 256])
 
 
+def _two_of_each(part: pa.RecordBatch, met: Counter) -> pa.RecordBatch:
+    """Without third and later copies of a row: two show already that all its words repeat."""
+    keep = []
+    for key in part.column("key").to_pylist():
+        met[key] += 1
+        keep.append(met[key] <= 2)
+    return part if all(keep) else part.filter(pa.array(keep))
+
+
 def met_anchors(documents: DataFrame, block: int) -> DataFrame:
     """The blocks of each document (by number) whose words also stand at another place."""
     buckets = bucket_count(documents.sparkSession)
@@ -47,6 +57,7 @@ def met_anchors(documents: DataFrame, block: int) -> DataFrame:
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rolling: list[np.ndarray] = []
         anchors: list[tuple] = []
+        met: Counter = Counter()
 
         def flush() -> Iterator[pa.RecordBatch]:
             # A place counts twice at most: more tell nothing about who else holds the words.
@@ -60,13 +71,13 @@ def met_anchors(documents: DataFrame, block: int) -> DataFrame:
             yield from _batches(list(deal(ASK, bucket_of(found, buckets), own, found & np.uint64((1 << BLOCK_BITS) - 1), number)))
 
         for whole in batches:
-            for part in text_slices(whole):
+            for part in text_slices(_two_of_each(whole, met)):
                 hashes, offsets = hash_words(part.column("text"), SPACED)
                 at, counts = inside(offsets, block)
                 found = windows(hashes, block)[at]
                 place = np.arange(len(found)) - np.repeat(np.cumsum(counts) - counts, counts)
                 anchor = place % block == 0
-                own = np.repeat(part.column("doc_id").to_numpy(), counts)[anchor]
+                own = np.repeat(part.column("key").to_numpy(), counts)[anchor]
                 anchors.append((own, found[anchor], (place[anchor] // block).astype(np.uint64)))
                 rolling.append(found)
                 if sum(map(len, rolling)) >= GATHER:
@@ -83,6 +94,7 @@ def repeated_windows(marked: DataFrame, window: int, block: int) -> DataFrame:
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kept: list[tuple] = []
+        copies: Counter = Counter()
 
         def flush() -> Iterator[pa.RecordBatch]:
             ids, hashes, places = (np.concatenate(x) for x in zip(*kept, strict=True))
@@ -90,7 +102,7 @@ def repeated_windows(marked: DataFrame, window: int, block: int) -> DataFrame:
             yield from _batches(list(ask(ids, hashes, places, buckets)))
 
         for whole in batches:
-            for part in text_slices(whole):
+            for part in text_slices(_two_of_each(whole, copies)):
                 hashes, offsets = hash_words(part.column("text"), SPACED)
                 at, counts = inside(offsets, window)
                 found = windows(hashes, window)[at]
@@ -100,7 +112,7 @@ def repeated_windows(marked: DataFrame, window: int, block: int) -> DataFrame:
                 for k, blob in zip(first, part.column("places").to_pylist(), strict=False):
                     met[k + np.frombuffer(blob, np.int64)] = True
                 near = met[np.repeat(first[:-1], counts) + (place + block - 1) // block]
-                kept.append((np.repeat(part.column("doc_id").to_numpy(), counts)[near], found[near], place[near].astype(np.uint64)))
+                kept.append((np.repeat(part.column("key").to_numpy(), counts)[near], found[near], place[near].astype(np.uint64)))
                 if sum(len(x[1]) for x in kept) >= GATHER:
                     yield from flush()
         if kept:
@@ -120,26 +132,27 @@ def remove_repeats(documents: DataFrame, window: int = 35) -> DataFrame:
     - ``kept_text``: the words that stay, joined by one blank
     - ``removed``: the removed spans, as first word and end
 
-    A null text has no words; texts shorter than a window stay whole. Rows that
-    repeat a ``doc_id`` are expected to repeat its text, which then repeats.
-    Rows without a ``doc_id`` are compared under one shared empty id and come
-    back with a null. An empty table gives an empty result.
+    A null text has no words; texts shorter than a window stay whole. Each row
+    is a text of its own, also if it repeats a ``doc_id`` or has none. An empty
+    table gives an empty result.
     """
     block = (window + 1) // 2
-    missing = -(1 << 63)
-    texts = documents.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(missing)).alias("doc_id"), F.col("text").cast("string").alias("text"))
+    texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    # Rows alike in id and text repeat at the same places, so they can share a key; it is the same whenever it is computed.
+    texts = texts.withColumn("key", F.xxhash64("doc_id", "text"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
             for part in text_slices(whole):
-                yield _cut(part, window, missing)
+                yield _cut(part, window)
 
-    marked = texts.join(met_anchors(texts, block), "doc_id")
+    # Both joins take the same columns, so that the texts are shuffled once.
+    marked = texts.join(met_anchors(texts, block), "key")
     found = repeated_windows(marked, window, block)
-    return texts.join(found, "doc_id", "left").mapInArrow(cut, "doc_id long, n_words long, n_removed long, kept_text string, removed array<struct<start:long,end:long>>")
+    return texts.join(found, "key", "left").drop("key").mapInArrow(cut, "doc_id long, n_words long, n_removed long, kept_text string, removed array<struct<start:long,end:long>>")
 
 
-def _cut(part: pa.RecordBatch, window: int, missing: int) -> pa.RecordBatch:
+def _cut(part: pa.RecordBatch, window: int) -> pa.RecordBatch:
     data, ends = text_bytes(part.column("text"))
     begin, end, offsets = word_bounds(SPACED[data], ends)
     data = data.tobytes()
@@ -157,10 +170,9 @@ def _cut(part: pa.RecordBatch, window: int, missing: int) -> pa.RecordBatch:
         removed.append(int(out.sum()))
         keep = a + np.flatnonzero(~out)
         texts.append(b" ".join([data[x:y] for x, y in zip(begin[keep].tolist(), end[keep].tolist(), strict=True)]))
-    ids = [None if x == missing else x for x in part.column("doc_id").to_pylist()]
     return pa.RecordBatch.from_arrays(
         [
-            pa.array(ids, pa.int64()),
+            part.column("doc_id"),
             pa.array(np.diff(offsets).astype(np.int64)),
             pa.array(removed, pa.int64()),
             pa.array(texts, pa.binary()).cast(pa.string()),

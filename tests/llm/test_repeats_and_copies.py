@@ -25,17 +25,26 @@ def _odd_rows(prose):
 
 
 def test_repeats_match_brute_force(documents, prose):
-    rows = _odd_rows(prose)
-    split = {i: (t or "").encode().split() for i, t in rows}
-    seen = Counter(tuple(w[k : k + 35]) for w in split.values() for k in range(len(w) - 34))
-    found = {r["doc_id"]: r for r in remove_repeats(documents(rows)).collect()}
-    for i, words in split.items():
+    passage = prose(40, 45)
+    rows = [
+        *_odd_rows(prose),
+        # Texts of different lengths without an id, and under one id; some are copies.
+        (None, f"{prose(41, 900)} {passage}"), (None, prose(42, 70)), (None, f"{passage} {prose(43, 300)}"), (None, None),
+        (20, prose(44, 60)), (20, f"{prose(45, 700)} {passage}"), (20, prose(46, 200)),
+        *[(None, prose(47, 50))] * 4, *[(21, prose(48, 50))] * 2,
+    ]
+    split = [(i, (t or "").encode().split()) for i, t in rows]
+    seen = Counter(tuple(w[k : k + 35]) for _, w in split for k in range(len(w) - 34))
+    expected = []
+    for i, words in split:
         out = set()
         for k in range(len(words) - 34):
             if seen[tuple(words[k : k + 35])] > 1:
                 out |= set(range(k, k + 35))
         kept = b" ".join(w for k, w in enumerate(words) if k not in out).decode()
-        assert (found[i]["n_words"], found[i]["n_removed"], found[i]["kept_text"]) == (len(words), len(out), kept)
+        expected.append((i, len(words), len(out), kept))
+    found = remove_repeats(documents(rows)).select("doc_id", "n_words", "n_removed", "kept_text").collect()
+    assert sorted(map(tuple, found), key=repr) == sorted(expected, key=repr)
 
 
 def test_near_copies_match_brute_force(documents, prose):
