@@ -24,6 +24,16 @@ def _table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{sf_dir.rstrip('/')}/{name}.parquet")
 
 
+def with_row_key(docs: DataFrame) -> DataFrame:
+    """Add ``_key``, a number that each row of a stored table has to itself: its file's, then its place there."""
+    paths = docs.select(F.col("_metadata.file_path").alias("_path"))
+    files = sorted(r["_path"] for r in paths.distinct().collect())
+    numbers = docs.sparkSession.createDataFrame(list(enumerate(files)), "_file long, _path string")
+    placed = docs.select("*", F.col("_metadata.file_path").alias("_path"), F.col("_metadata.row_index").alias("_place"))
+    keyed = placed.join(F.broadcast(numbers), "_path")
+    return keyed.select(*docs.columns, (F.shiftleft("_file", 40) + F.col("_place")).alias("_key"))
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep documents that score as clean."""
     model = toxicity_model(docs, _table(spark, sf_dir, "labels"))
@@ -32,16 +42,19 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near copies, the one with the smallest id."""
-    groups = jaccard_components(docs)
-    kept = docs.join(groups.where("doc_id = component_id").select("doc_id"), "doc_id", "left_semi")
-    return kept.dropDuplicates(["doc_id"]).select(*docs.columns)
+    """Keep one document of each group of near copies, the one with the smallest id; one without an id comes last."""
+    keyed = with_row_key(docs)
+    groups = jaccard_components(keyed.select(F.col("_key").alias("doc_id"), "text")).select(F.col("doc_id").alias("_key"), "component_id")
+    order = F.struct(F.col("doc_id").isNull().alias("none"), "doc_id", "_key")
+    first = groups.join(keyed.select("_key", "doc_id"), "_key").groupBy("component_id").agg(F.min(order).alias("first"))
+    return keyed.join(first.select("first._key"), "_key", "left_semi").select(*docs.columns)
 
 
 def drop_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep documents that share no passage with a benchmark item."""
-    found = find_benchmark_text(docs, _table(spark, sf_dir, "benchmark"))
-    return docs.join(found.where(F.size("spans") > 0).select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    keyed = with_row_key(docs)
+    found = find_benchmark_text(keyed.select(F.col("_key").alias("doc_id"), "text"), _table(spark, sf_dir, "benchmark"))
+    return keyed.join(found.where(F.size("spans") > 0).select(F.col("doc_id").alias("_key")), "_key", "left_anti").select(*docs.columns)
 
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
