@@ -1,16 +1,17 @@
-"""How far back each month of arrivals reaches into gold.
+"""How far back each month of arrivals reaches into gold, and what gold showed at each close.
 
 Gold holds one row per client and transaction month, summed over every
 approved row whenever it arrived. A row that arrives in a later calendar
 month than its transaction month rewrites an older gold row, so an
 incremental rebuild that recomputes only recent months would miss it. This
 report measures, per month of arrival, which transaction months were
-changed and how far back they lie, which sizes the rebuild window.
+changed and how far back they lie, which sizes the rebuild window. A second
+report gives the published figures as they stood at each month-end close.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clientflow.rules import DEFAULT_RULES, ProductRules
@@ -18,6 +19,68 @@ from clientflow.rules import DEFAULT_RULES, ProductRules
 WIDE_MONEY = "decimal(38,2)"
 
 
+def _utc_wall(time: str) -> Column:
+    """An instant shifted so that the session time zone shows UTC wall-clock time."""
+    return F.to_utc_timestamp(F.col(time), F.current_timezone())
+
+
+def monthly_close_history(typed: DataFrame, rules: ProductRules = DEFAULT_RULES) -> DataFrame:
+    """Active clients and banking money per transaction month, as gold showed them at each month-end close.
+
+    ``typed`` is the output of :func:`clientflow.operators.silver.type_rows`
+    (it keeps ``received_at``). A close is a calendar month (UTC) in which any
+    row arrived. Gold as of a close knows the rows received in that month or
+    earlier; the result has a row for each close and each transaction month
+    with a banking row known by then, also when nothing new arrived for it.
+    Rows without an arrival time belong to no close.
+
+    Gold is not rebuilt for each close. Money adds up over arrivals, and a
+    client-month turns active once and stays so; what each arrival month adds
+    is therefore enough. Rows shrink to one per client, month and arrival month
+    before the first shuffle, then to one per month and arrival month, and only
+    those few rows are summed up over the closes.
+    """
+    key = ["client_id", "month_date_transaction"]
+    close = F.date_format(_utc_wall("received_at"), "yyyy-MM")
+    d = F.col("direction_v")
+    banking = typed.where(
+        F.col("reason").isNull() & F.col("is_approved_v") & rules.in_banking_list(F.col("product_v"))
+    ).select(
+        F.col("client_id_v").alias("client_id"),
+        F.col("month_v").alias("month_date_transaction"),
+        close.alias("arrival_month"),
+        F.col("flag_v").alias("active"),
+        F.when(d == "IN", F.col("total_value_v")).alias("value_in"),
+        F.when(d == "OUT", F.col("total_value_v")).alias("value_out"),
+    )
+    arrivals = banking.groupBy(*key, "arrival_month").agg(
+        F.max("active").alias("active"), F.sum("value_in").alias("value_in"), F.sum("value_out").alias("value_out")
+    )
+    before = Window.partitionBy(*key).orderBy("arrival_month").rowsBetween(Window.unboundedPreceding, -1)
+    known = F.coalesce(F.max("active").over(before), F.lit(False))
+    added = (
+        arrivals.withColumn("turned_active", F.col("active") & ~known)
+        .groupBy("arrival_month", "month_date_transaction")
+        .agg(
+            F.count_if("turned_active").alias("active_clients"),
+            F.sum("value_in").alias("value_in"),
+            F.sum("value_out").alias("value_out"),
+        )
+    )
+    closes = typed.select(close.alias("close_month")).where("close_month IS NOT NULL").distinct()
+    # One row per calendar month: small however much arrived.
+    return (
+        added.join(F.broadcast(closes), F.col("arrival_month") <= F.col("close_month"))
+        .groupBy("close_month", "month_date_transaction")
+        .agg(
+            F.sum("active_clients").alias("active_clients"),
+            F.coalesce(F.sum("value_in"), F.lit(0)).cast(WIDE_MONEY).alias("in_banking"),
+            F.coalesce(F.sum("value_out"), F.lit(0)).cast(WIDE_MONEY).alias("out_banking"),
+        )
+        .orderBy("close_month", "month_date_transaction")
+    )
+
+
 def late_revision_window(
     typed: DataFrame,
     rules: ProductRules = DEFAULT_RULES,
@@ -55,8 +118,7 @@ def late_revision_window(
     grouped on (arrival month, month), again partially before its shuffle.
     """
     month = F.col("month_v")
-    # Shift the instant so the session time zone shows UTC wall-clock time.
-    utc_wall = F.to_utc_timestamp(F.col("received_at"), F.current_timezone())
+    utc_wall = _utc_wall("received_at")
     d = F.col("direction_v")
     approved = typed.where(F.col("reason").isNull() & F.col("is_approved_v")).select(
         F.col("client_id_v").alias("client_id"),

@@ -111,9 +111,12 @@ def first_month_per_client(valid: DataFrame) -> DataFrame:
     return valid.groupBy("client_id").agg(F.min("month_date_transaction").alias("first_month"))
 
 
-def repair_registration(valid: DataFrame) -> DataFrame:
+def repair_registration(valid: DataFrame, stored: DataFrame | None = None) -> DataFrame:
     """Rows with registration 0 take the client's first month; others are untouched.
 
+    ``stored`` holds the silver rows of earlier loads, if any: their months
+    count for a client's first month, and they are not returned.
+
     Only the zero-registration rows meet the per-client minimum in a join;
     every other row passes through without a shuffle. The minimum is reduced
     map-side to one row per client and task before its exchange, and is
@@ -122,7 +125,10 @@ def repair_registration(valid: DataFrame) -> DataFrame:
     keep ``valid``'s order.
     """
     reg = F.col("registration_month_date")
-    first = first_month_per_client(valid).checkpoint()
+    months = valid.select("client_id", "month_date_transaction")
+    if stored is not None:
+        months = months.unionByName(stored.select(*months.columns))
+    first = first_month_per_client(months).checkpoint()
     zero = (
         valid.where(reg == 0)
         .join(first, "client_id", "inner")

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clientflow.operators import gold as gold_ops
-from clientflow.operators import lifecycle, quality, revisions
+from clientflow.operators import lifecycle, quality, retention, revisions
 from clientflow.operators.numbering import number_rows, with_surrogate_id
 from clientflow.operators.silver import (
     backfill_registration as backfill_rows,
@@ -27,7 +27,9 @@ from clientflow.operators.silver import (
 )
 from clientflow.plans.pipeline import (
     LayerPaths,
+    declare_layers,
     ingest_csv_lines,
+    refill_layers,
     run_csv_lifecycle_matrix,
     run_layers,
     run_lifecycle_matrix,
@@ -35,6 +37,7 @@ from clientflow.plans.pipeline import (
     write_silver,
 )
 from clientflow.schemas import GOLD, RAW_COLUMNS, SILVER_COLUMNS
+from clientflow.sources.catalog import data_dictionary
 from clientflow.sources.csv_files import export_csv, parse_csv_lines, read_csv_files
 from clientflow.sources.tables import layer_root, read_bronze, read_table
 
@@ -206,6 +209,23 @@ def number_activity_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     return number_rows(flagged, "contagem_de_linha")
 
 
+def insert_select(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Silver from the raw rows, then the re-sent CSV files appended to it; return all stored rows."""
+    paths = _paths(spark, "insert_select")
+    write_silver(spark, raw(spark, source_dir), paths)
+    later = ingest_csv_lines(spark, csv_lines(spark, source_dir), paths)
+    return write_silver(spark, later, paths, mode="append")
+
+
+def create_layer_table(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Declare commented layer tables, fill them twice, and return their data dictionary."""
+    paths = _paths(spark, "create_layer_table")
+    tables = declare_layers(spark, "clientflow", paths.root)
+    for _ in range(2):
+        refill_layers(spark, raw(spark, source_dir), tables, paths)
+    return data_dictionary(spark, tables)
+
+
 # Gold --------------------------------------------------------------------
 
 
@@ -285,9 +305,34 @@ def adjacency_comparison(spark: SparkSession, source_dir: str) -> DataFrame:
     return lifecycle.adjacency_comparison(_unrepaired_gold(spark, source_dir))
 
 
+def client_churn(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Active clients lost each month, and how many of them return later."""
+    return retention.client_churn(_unrepaired_gold(spark, source_dir))
+
+
+def cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Clients by first active month, followed over every later month."""
+    return retention.cohort_retention(_unrepaired_gold(spark, source_dir))
+
+
+def client_lifecycle_path(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each client's months in order with their lifecycle classes."""
+    return retention.client_lifecycle_path(_gold(spark, source_dir, "client_lifecycle_path"))
+
+
+def tpv_by_lifecycle_class(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Money moved each month by new, recurring, activated, reactivated and all active clients."""
+    return retention.tpv_by_lifecycle_class(_gold(spark, source_dir, "tpv_by_lifecycle_class"))
+
+
 # Raw-layer operations -----------------------------------------------------
 
 
+def monthly_close_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Active clients and banking money of each month as every month-end close showed them."""
+    return revisions.monthly_close_history(type_rows(raw(spark, source_dir)))
+
+
 def duplicate_rows_report(spark: SparkSession, source_dir: str) -> DataFrame:
     return quality.duplicate_rows_report(raw(spark, source_dir))
 

@@ -20,8 +20,9 @@ from clientflow.operators import quality
 from clientflow.operators.numbering import with_surrogate_id
 from clientflow.operators.silver import quarantine_rows, repair_registration, type_rows, valid_rows
 from clientflow.rules import DEFAULT_RULES, ProductRules
-from clientflow.schemas import GOLD, RAW_COLUMNS, SILVER, SILVER_COLUMNS
-from clientflow.sources.csv_files import parse_csv_lines
+from clientflow.schemas import BRONZE_TEXT, GOLD, RAW_COLUMNS, SILVER, SILVER_COLUMNS, SILVER_COMMENT
+from clientflow.sources.catalog import declare_table, refill_table
+from clientflow.sources.csv_files import parse_csv_lines, read_csv_lines
 from clientflow.sources.tables import read_table, table_exists, write_layer
 
 MONTH = "month_date_transaction"
@@ -100,6 +101,10 @@ def write_silver(
     when there are any; ``"quarantine"`` writes invalid rows, once per file
     line, with the first rule they break. The registration repair happens
     before the one silver write.
+
+    ``mode="append"`` adds a later load to the stored table. Stored rows stay
+    as they are; their months count for the registrations of the new rows,
+    whose ids follow the largest stored one.
     """
     if on_invalid not in ON_INVALID:
         raise ValueError(f"on_invalid must be one of {ON_INVALID}")
@@ -109,9 +114,10 @@ def write_silver(
     if "source_file" in staged.columns:
         quarantine = quarantine_rows(staged).dropDuplicates(["source_file", "line_no"])
         write_layer(quarantine, paths.quarantine, mode=mode)
-    silver = repair_registration(valid_rows(staged)).select(*SILVER_COLUMNS)
-    if mode == "append" and table_exists(spark, paths.silver):
-        last = read_table(spark, paths.silver, SILVER).agg(F.max("id")).first()[0] or 0
+    stored = read_table(spark, paths.silver, SILVER) if mode == "append" and table_exists(spark, paths.silver) else None
+    silver = repair_registration(valid_rows(staged), stored).select(*SILVER_COLUMNS)
+    if stored is not None:
+        last = stored.agg(F.max("id")).first()[0] or 0
         silver = silver.withColumn("id", F.col("id") + F.lit(last))
     write_layer(silver, paths.silver, (MONTH,), mode=mode)
     return read_table(spark, paths.silver, SILVER)
@@ -174,6 +180,74 @@ def ingest_csv_lines(
     return spark.read.parquet(paths.bronze).select(*rows.columns)
 
 
+def declare_layers(spark: SparkSession, database: str, root: str) -> dict[str, str]:
+    """Declare the bronze, silver and gold tables in a database; return their names by layer."""
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+    tables = {layer: f"{database}.transactions_{layer}" for layer in ("bronze", "silver", "gold")}
+    declare_table(spark, tables["bronze"], BRONZE_TEXT, f"{root}/tables/bronze")
+    declare_table(spark, tables["silver"], SILVER, f"{root}/tables/silver", SILVER_COMMENT, (MONTH,))
+    declare_table(spark, tables["gold"], GOLD, f"{root}/tables/gold", partition_by=(MONTH,))
+    return tables
+
+
+def refill_layers(
+    spark: SparkSession,
+    bronze: DataFrame,
+    tables: dict[str, str],
+    paths: LayerPaths,
+    rules: ProductRules = DEFAULT_RULES,
+) -> None:
+    """Fill declared tables from raw rows, replacing their contents; invalid rows go to the quarantine."""
+    refill_table(bronze, tables["bronze"])
+    staged = stage_typed(spark, bronze, paths.typed, rules)
+    write_layer(quarantine_rows(staged).dropDuplicates(["source_file", "line_no"]), paths.quarantine)
+    silver = refill_table(repair_registration(valid_rows(staged)), tables["silver"], (MONTH,))
+    refill_table(gold_ops.build_gold(silver, rules), tables["gold"], (MONTH,))
+
+
+def load_csv_folder(
+    spark: SparkSession,
+    folder: str,
+    paths: LayerPaths,
+    rules: ProductRules = DEFAULT_RULES,
+) -> DataFrame:
+    """Load a folder of CSV files through bronze into silver; return a control row for each file.
+
+    Malformed lines and invalid rows are set aside with their reasons. Columns:
+    ``source_file``; ``lines``, header included; ``empty_lines`` after the
+    header; ``malformed_lines``; ``loaded_rows``, of which ``silver_rows`` are
+    valid and ``invalid_rows`` are not; ``total_value``, the money of the valid
+    ones. A file without lines has a row of zeros.
+    """
+    lines, files = read_csv_lines(spark, folder)
+    bronze = ingest_csv_lines(spark, lines, paths)
+    write_silver(spark, bronze, paths, rules)
+    valid = F.col("reason").isNull()
+    loaded = (
+        spark.read.parquet(paths.typed)
+        .groupBy("source_file")
+        .agg(
+            F.count(F.lit(1)).alias("loaded_rows"),
+            F.count_if(valid).alias("silver_rows"),
+            F.count_if(~valid).alias("invalid_rows"),
+            F.sum(F.when(valid, F.col("total_value_v"))).alias("total_value"),
+        )
+    )
+    malformed = spark.read.parquet(paths.malformed).groupBy("source_file").agg(F.count(F.lit(1)).alias("malformed_lines"))
+    counts = ["lines", "empty_lines", "malformed_lines", "loaded_rows", "silver_rows", "invalid_rows"]
+    zero = F.lit(0)
+    return (
+        files.join(malformed, "source_file", "left")
+        .join(loaded, "source_file", "left")
+        .select(
+            "source_file",
+            *[F.coalesce(c, zero).cast("bigint").alias(c) for c in counts],
+            F.coalesce("total_value", zero).cast("decimal(38,2)").alias("total_value"),
+        )
+        .orderBy("source_file")
+    )
+
+
 def run_csv_lifecycle_matrix(
     spark: SparkSession,
     lines: DataFrame,

@@ -38,32 +38,34 @@ BRONZE = StructType(
     ]
 )
 
+# Column and table comments stored with the declared tables.
 SILVER = StructType(
     [
-        StructField("id", LongType(), False, {"comment": "surrogate key"}),
-        StructField("client_id", LongType(), False, {"comment": "business client, 0..4294967295"}),
-        StructField("month_date_transaction", IntegerType(), False, {"comment": "transaction month ordinal"}),
-        StructField("registration_month_date", IntegerType(), False, {"comment": "account-opening month; 0 repaired"}),
-        StructField("product_type", StringType(), False, {"comment": "product code, trimmed, <= 100 chars"}),
-        StructField("direction", StringType(), False, {"comment": "IN or OUT, trimmed and upper-cased"}),
-        StructField("client_action", BooleanType(), False, {"comment": "client-initiated"}),
-        StructField("is_approved", BooleanType(), False, {"comment": "transaction succeeded"}),
-        StructField("total_value", MONEY, False, {"comment": "amount in reais"}),
-        StructField("is_activity_transaction_banking", BooleanType(), False, {"comment": "counts as banking activity"}),
+        StructField("id", LongType(), False, {"comment": "Identificador único da transação (PK)"}),
+        StructField("client_id", LongType(), False, {"comment": "Identificador único do cliente (PJ)"}),
+        StructField("month_date_transaction", IntegerType(), False, {"comment": "Mês em que a transação aconteceu (1,2,3)"}),
+        StructField("registration_month_date", IntegerType(), False, {"comment": "Mês em que o cliente criou a conta (1,2,3)"}),
+        StructField("product_type", StringType(), False, {"comment": "Qual o produto utilizado na transação"}),
+        StructField("direction", StringType(), False, {"comment": "IN = recurso entrando | OUT = recurso saindo da conta"}),
+        StructField("client_action", BooleanType(), False, {"comment": "TRUE = ativa (ação do cliente) | FALSE = passiva (movimento automático)"}),
+        StructField("is_approved", BooleanType(), False, {"comment": "TRUE = transação aprovada | FALSE = transação com falha"}),
+        StructField("total_value", MONEY, False, {"comment": "Valor movimentado pela transação (em reais)"}),
+        StructField("is_activity_transaction_banking", BooleanType(), False, {"comment": "TRUE = transação válida para Banking PJ ativo | FALSE = demais casos"}),
     ]
 )
+SILVER_COMMENT = "Tabela Silver: transações de Banking PJ padronizadas e tratadas"
 SILVER_COLUMNS = [f.name for f in SILVER.fields]
 
 GOLD = StructType(
     [
-        StructField("client_id", LongType(), False),
-        StructField("month_date_transaction", IntegerType(), False),
-        StructField("registration_month_date", IntegerType(), False),
-        StructField("total_tpv_in_banking", MONEY, True, {"comment": "approved banking money in"}),
-        StructField("total_tpv_out_banking", MONEY, True, {"comment": "approved banking money out"}),
-        StructField("total_tpv_in_outros", MONEY, True, {"comment": "approved non-banking money in"}),
-        StructField("total_tpv_out_outros", MONEY, True, {"comment": "approved non-banking money out"}),
-        StructField("is_active_banking", BooleanType(), True, {"comment": "active in banking that month"}),
+        StructField("client_id", LongType(), False, {"comment": "Identificador único do cliente"}),
+        StructField("month_date_transaction", IntegerType(), False, {"comment": "Mês de referência das transações"}),
+        StructField("registration_month_date", IntegerType(), False, {"comment": "Mês em que o cliente abriu a conta"}),
+        StructField("total_tpv_in_banking", MONEY, True, {"comment": "Valor financeiro que entrou (IN) de transações aprovadas Banking PJ"}),
+        StructField("total_tpv_out_banking", MONEY, True, {"comment": "Valor que saiu (OUT) de transações aprovadas Banking PJ"}),
+        StructField("total_tpv_in_outros", MONEY, True, {"comment": "Valor que entrou (IN) de transações aprovadas que não são Banking"}),
+        StructField("total_tpv_out_outros", MONEY, True, {"comment": "Valor que saiu (OUT) de transações aprovadas que não são Banking"}),
+        StructField("is_active_banking", BooleanType(), True, {"comment": "TRUE para identificar se o cliente foi ativo em transações aprovadas de Banking no mês"}),
     ]
 )
 GOLD_COLUMNS = [f.name for f in GOLD.fields]

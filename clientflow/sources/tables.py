@@ -41,11 +41,14 @@ def write_layer(
 
     ``dynamic_partitions`` replaces only the partitions present in ``df``
     (used by incremental upserts that rewrite the months they touched).
+    Rows of a partitioned layer are regrouped by partition before the write,
+    so that a partition gets few files, not one from every task; a partition
+    that holds much of the data is split over several tasks.
     Never point ``path`` at a table that ``df`` itself reads.
     """
     if mode not in WRITE_MODES:
         raise ValueError(f"mode must be one of {WRITE_MODES}")
-    writer = df.write.mode(mode)
+    writer = (df.hint("rebalance", *partition_by) if partition_by else df).write.mode(mode)
     if dynamic_partitions:
         writer = writer.option("partitionOverwriteMode", "dynamic")
     if partition_by:
