@@ -25,8 +25,10 @@ from clientflow.llm.words import SPACED_LOWER, hash_words, inside, mix, text_sli
 TOKEN_BITS = 48
 #: Entries that a task gathers before it sends them on.
 GATHER = 3_000_000
-#: Members a document is compared with in each ordering.
-LEADERS = 8
+#: Sets that a set is compared with in each ordering; more of them once few sets are left.
+LEADERS, LATE_LEADERS = 8, 32
+#: Tokens, in bytes, from which a group of sets takes no more.
+GROUP_BYTES = 64 << 20
 
 _SETS = "doc_id long, n long, one long, two long, tokens binary"
 
@@ -119,13 +121,13 @@ def shared_sets(documents: DataFrame, words: int, percent: int) -> DataFrame:
     return answered(sent.mapInArrow(send, ROWS), buckets).groupBy("bucket").applyInArrow(collect, _SETS)
 
 
-def near_links(sets: DataFrame, percent: int, order: int) -> DataFrame:
-    """Links found by comparing each set with a few before it, in one of several orderings.
+def near_links(sets: DataFrame, percent: int, order: int, leaders: int = LEADERS) -> DataFrame:
+    """Links between components, found by comparing each set with a few before it in one of several orderings.
 
     Sets are ordered by their smallest token under a random order, which
     similar sets mostly share. Each is compared with the latest sets that
-    linked to none before them. A smallest token that very many sets share
-    spans several tasks.
+    linked to none before them, except those of its own component. A smallest
+    token that very many sets share spans several tasks.
     """
     salts = [np.uint64(0x2545F4914F6CDD1D * (order + k + 1) % (1 << 64)) for k in range(2)]
 
@@ -136,24 +138,24 @@ def near_links(sets: DataFrame, percent: int, order: int) -> DataFrame:
             yield pa.RecordBatch.from_arrays([*least, *part.columns], ["first", "second", *part.schema.names])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        leaders: deque = deque(maxlen=LEADERS)
+        latest: deque = deque(maxlen=leaders)
         least = None
         for part in batches:
             found = []
-            for first, doc_id, n, blob in zip(*(part.column(c).to_pylist() for c in ("first", "doc_id", "n", "tokens")), strict=True):
+            for first, component, n, blob in zip(*(part.column(c).to_pylist() for c in ("first", "component", "n", "tokens")), strict=True):
                 tokens = np.frombuffer(blob, np.uint64)
                 if first != least:
-                    leaders.clear()
+                    latest.clear()
                     least = first
-                for other, m, held in reversed(leaders):
-                    if _similar(tokens, held, n, m, percent):
-                        found.append((doc_id, other))
+                for other, m, held in reversed(latest):
+                    if other != component and _similar(tokens, held, n, m, percent):
+                        found.append((component, other))
                         break
                 else:
-                    leaders.append((doc_id, n, tokens))
+                    latest.append((component, n, tokens))
             yield _links(found)
 
-    keyed = sets.select("doc_id", "n", "tokens").mapInArrow(keys, "first long, second long, doc_id long, n long, tokens binary")
+    keyed = sets.select("doc_id", "component", "n", "tokens").mapInArrow(keys, "first long, second long, doc_id long, component long, n long, tokens binary")
     return spread(keyed, "first", "second", "doc_id").mapInArrow(compare, "a long, b long")
 
 
@@ -165,10 +167,11 @@ _GROUPS = "grp long, ids binary, components binary, n binary, counts binary, tok
 
 
 def token_groups(sets: DataFrame, size: int) -> DataFrame:
-    """Store sets in groups of up to ``size`` neighbours by component, one row a group."""
+    """Store sets in groups of up to ``size`` neighbours by component, one row a group; very large sets close theirs early."""
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows: list[dict] = []
+        held = 0
 
         def group() -> pa.RecordBatch:
             values = [np.array([r[k] for r in rows], np.int64) for k in ("doc_id", "component", "n")]
@@ -180,7 +183,9 @@ def token_groups(sets: DataFrame, size: int) -> DataFrame:
         for part in batches:
             for row in part.to_pylist():
                 rows.append(row)
-                if len(rows) == size:
+                held += len(row["tokens"])
+                if len(rows) == size or held >= GROUP_BYTES:
+                    held = 0
                     yield group()
         if rows:
             yield group()
@@ -264,22 +269,28 @@ def rare_first(tokens: np.ndarray, holders: np.ndarray) -> np.ndarray:
 def remaining_links(sets: DataFrame, percent: int, size: int = 32, queries: int = 2048) -> DataFrame:
     """Every link between sets of different components.
 
-    Similar sets form groups. The tokens of all sets must come in one order.
-    Two linked sets share a token among the first of each, which leads a set to
-    the groups that may hold its partners; with rare tokens first, passages
-    that many texts hold lead nowhere. There the group's token union is counted first, and members are
-    compared only if it covers the set well enough. A group that very many
-    sets ask for is opened in several tasks.
+    Similar sets form groups; a component with many sets has groups to itself.
+    The tokens of all sets must come in one order. The first token that two
+    linked sets have in common leads one of them to the other's group: the set
+    of the smaller component asks. What follows that token in either set bounds
+    their overlap, and so the size that a partner may have; a passage that many
+    texts hold comes late in all of them and leads nowhere. Of a group that is
+    asked, the token union is counted first, and members are compared only if it
+    covers the set well enough. A group that very many sets ask for is opened
+    in several tasks.
     """
 
     def prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        names = ["grp", "doc_id", "component", "members", "n"]
         for part in batches:
-            first = []
+            counts, first, reach = [], [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
             for n, blob in zip(part.column("n").to_pylist(), part.column("tokens").to_pylist(), strict=True):
-                tokens = np.frombuffer(blob, np.uint64)
-                first.append(tokens[: len(tokens) - (percent * n + 99) // 100 + 1].view(np.int64))
-            lists = pa.ListArray.from_arrays(pa.array(np.r_[0, np.cumsum([len(x) for x in first])], pa.int32()), pa.array(np.concatenate([np.zeros(0, np.int64), *first])))
-            yield pa.RecordBatch.from_arrays([*[part.column(c) for c in ("grp", "doc_id", "component")], lists], ["grp", "doc_id", "component", "first"])
+                tokens = np.frombuffer(blob, np.int64)
+                counts.append(len(tokens) - (percent * n + 99) // 100 + 1)
+                first.append(tokens[: counts[-1]])
+                reach.append((len(tokens) - np.arange(counts[-1])) * (100 + percent) // percent - n)
+            own = part.select(names).take(pa.array(np.repeat(np.arange(len(counts)), counts)))
+            yield pa.RecordBatch.from_arrays([*own.columns, pa.array(np.concatenate(first)), pa.array(np.concatenate(reach))], [*names, "token", "reach"])
 
     def least(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in batches:
@@ -287,25 +298,30 @@ def remaining_links(sets: DataFrame, percent: int, size: int = 32, queries: int
             yield pa.RecordBatch.from_arrays([keys, *part.columns], ["least", *part.schema.names])
 
     def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen, grp = 0, 0
+        seen, held, home, grp = 0, 0, None, 0
         for part in batches:
             own = []
-            for doc_id in part.column("doc_id").to_pylist():
-                grp = doc_id if seen % size == 0 else grp
+            for doc_id, room, blob in zip(*(part.column(c).to_pylist() for c in ("doc_id", "home", "tokens")), strict=True):
+                if seen in (0, size) or held >= GROUP_BYTES or room != home:
+                    seen, held, home, grp = 0, 0, room, doc_id
                 seen += 1
+                held += len(blob)
                 own.append(grp)
-            yield pa.RecordBatch.from_arrays([pa.array(own, pa.int64()), *part.columns[1:]], ["grp", *part.schema.names[1:]])
-
-    columns = "doc_id long, component long, n long, tokens binary"
-    keyed = sets.select("doc_id", "component", "n", "tokens").mapInArrow(least, f"least long, {columns}")
-    members = spread(keyed, "least", "doc_id").mapInArrow(number, f"grp long, {columns}").checkpoint()
-    first = members.mapInArrow(prefixes, "grp long, doc_id long, component long, first array<long>").select("grp", "doc_id", "component", F.explode("first").alias("token"))
-    unions = first.groupBy("token", "grp").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-    asking = first.select("token", "doc_id", "component").join(unions, "token").where("component <> low OR component <> high")
+            yield pa.RecordBatch.from_arrays([pa.array(own, pa.int64()), *part.columns[2:]], ["grp", *part.schema.names[2:]])
+
+    columns = "doc_id long, component long, members long, n long, tokens binary"
+    counted = sets.join(sets.groupBy(F.col("component").alias("own")).agg(F.count("*").alias("members")), F.col("component") == F.col("own"))
+    keyed = counted.select(F.when(F.col("members") >= size, F.col("component")).alias("home"), "doc_id", "component", "members", "n", "tokens")
+    keyed = keyed.mapInArrow(least, f"least long, home long, {columns}")
+    members = spread(keyed, "home", "least", "doc_id").mapInArrow(number, f"grp long, {columns}").checkpoint()
+    first = members.mapInArrow(prefixes, "grp long, doc_id long, component long, members long, n long, token long, reach long")
+    rank = F.struct("members", "component")
+    unions = first.groupBy("token", "grp").agg(F.max(rank).alias("top"), F.max("reach").alias("their_reach"), F.min("n").alias("least_n"))
+    asking = first.select("token", "doc_id", "n", "reach", rank.alias("rank")).join(unions, "token").where("rank < top AND n <= their_reach AND least_n <= reach")
     pairs = asking.select("doc_id", "grp").distinct().checkpoint()
     parts = pairs.groupBy("grp").agg(F.ceil(F.count("*") / queries).cast("int").alias("parts")).checkpoint()
     asked = pairs.join(parts, "grp").select("doc_id", "grp", F.pmod(F.xxhash64("doc_id"), "parts").cast("int").alias("part"))
-    asked = asked.join(members.drop("grp"), "doc_id")
+    asked = asked.join(members.drop("grp", "members"), "doc_id")
     copy = members.select(*[F.col(c).alias(c) for c in members.columns])  # new column ids: both sides come from one table
     opened = copy.join(parts, "grp").withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))).drop("parts")
 
@@ -332,6 +348,12 @@ def among_few(tokens: np.ndarray, union: np.ndarray) -> int:
     return int(np.count_nonzero(union[near] == tokens))
 
 
+def joined(sets: DataFrame, links: DataFrame) -> DataFrame:
+    """The sets with their components merged as links between components say."""
+    tops = connected_components(links).select(F.col("node").alias("component"), F.col("component").alias("top"))
+    return sets.join(tops, "component", "left").withColumn("component", F.coalesce("top", "component")).drop("top")
+
+
 def jaccard_components(documents: DataFrame, words: int = 5, percent: int = 75) -> DataFrame:
     """Link documents whose shingle sets have a Jaccard similarity of ``percent`` or more.
 
@@ -353,11 +375,11 @@ def jaccard_components(documents: DataFrame, words: int = 5, percent: int = 75)
     sets = shared_sets(documents, words, percent).checkpoint()
     linkable = sets.where("tokens IS NOT NULL")
     distinct = linkable.groupBy("n", "one", "two").agg(F.min("doc_id").alias("doc_id"), F.first("tokens").alias("tokens")).checkpoint()
-    links = near_links(distinct, percent, 0).union(near_links(distinct, percent, 2)).union(near_links(distinct, percent, 4))
-    near = connected_components(links).withColumnRenamed("node", "doc_id")
-    grouped = distinct.join(near, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id")).checkpoint()
+    alone = distinct.withColumn("component", F.col("doc_id"))
+    grouped = joined(alone, near_links(alone, percent, 0).union(near_links(alone, percent, 2)).union(near_links(alone, percent, 4))).checkpoint()
     open_sets = open_to_others(token_groups(grouped, 256).checkpoint(), percent).checkpoint()
-    joined = connected_components(remaining_links(open_sets, percent)).select(F.col("node").alias("component"), F.col("component").alias("top"))
-    final = grouped.join(joined, "component", "left").select("n", "one", "two", F.coalesce("top", "component").alias("component_id")).checkpoint()
-    alone = sets.where("tokens IS NULL").select("doc_id", F.col("n").alias("n_shingles"), F.col("doc_id").alias("component_id"))
-    return alone.union(linkable.join(final, ["n", "one", "two"]).select("doc_id", F.col("n").alias("n_shingles"), "component_id"))
+    late = near_links(open_sets, percent, 6, LATE_LEADERS).union(near_links(open_sets, percent, 8, LATE_LEADERS)).checkpoint()
+    links = late.union(remaining_links(joined(open_sets, late), percent))
+    final = joined(grouped, links).select("n", "one", "two", F.col("component").alias("component_id")).checkpoint()
+    unlike = sets.where("tokens IS NULL").select("doc_id", F.col("n").alias("n_shingles"), F.col("doc_id").alias("component_id"))
+    return unlike.union(linkable.join(final, ["n", "one", "two"]).select("doc_id", F.col("n").alias("n_shingles"), "component_id"))
