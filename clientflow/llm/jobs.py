@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clientflow.llm.chat_format import conversation_digests, format_examples
 from clientflow.llm.compression_quality import score_quality, train_quality
+from clientflow.llm.conversation_repair import repair_conversations
 from clientflow.llm.decontaminate import find_benchmark_text
 from clientflow.llm.jaccard_join import jaccard_components
 from clientflow.llm.license_scan import find_licenses
@@ -14,6 +17,8 @@ from clientflow.llm.mixing import domain_posteriors, fit_domains, fit_rates, rat
 from clientflow.llm.repeated_passages import remove_repeats
 from clientflow.llm.samples import fold
 from clientflow.llm.secret_scan import by_start, find_secrets, spans_text
+from clientflow.llm.simhash import simhash_components
+from clientflow.llm.token_alignment import align_tokens, weigh_links
 from clientflow.llm.toxicity import TextModel, score_toxicity, train_toxicity
 from clientflow.llm.vector_search import nearest_vectors
 
@@ -143,3 +148,32 @@ def mixing_rates(spark: SparkSession, source_dir: str) -> DataFrame:
     steps = fit_rates(scored, model, LANGUAGE_SHARES)
     named = F.map_from_arrays(F.array(*[F.lit(d) for d in model.domains]), F.col("posteriors"))
     return scored.select("doc_id", "n_words", named.alias("domains"), rate(steps).alias("rate"))
+
+
+def token_links(spark: SparkSession, source_dir: str, tokenizers: str | None = None) -> DataFrame:
+    """How two tokenizers' tokens of each document line up, and how usual their links are in the corpus.
+
+    ``tokenizers`` is the folder of the vocabulary files; TOKENIZER_DIR, if not given.
+    """
+    folder = tokenizers or os.environ["TOKENIZER_DIR"]
+    documents = _table(spark, source_dir, "documents").withColumn("doc_id", F.col("doc_id").cast("long"))
+    aligned = align_tokens(documents, f"{folder}/byte_bpe_50k.json", f"{folder}/piece_bpe_32k.model")
+    digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("")
+    found = weigh_links(aligned.withColumn("groups", digest))
+    return found.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", F.col("groups").alias("groups_sha256"))
+
+
+def fingerprint_groups(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each document's SimHash fingerprint and its group of documents at most four bits apart."""
+    return simhash_components(_table(spark, source_dir, "documents"), words=4, most=4)
+
+
+def repaired_conversations(turns: DataFrame, ids: DataFrame) -> DataFrame:
+    """Faults, cheapest edits and a digest of the repaired turns for every id; one without turns has none."""
+    lines = F.transform("repaired", lambda t: F.concat(t["role"], F.lit(":"), t["text"]))
+    counts = ["gaps", "blank", "duplicate", "truncated", "illegal", "cost"]
+    found = repair_conversations(turns).select(F.col("conv_id").alias("id"), *counts, "audit", F.array_join(lines, "\n").alias("said"))
+    said = F.sha2(F.coalesce("said", F.lit("")), 256)
+    return ids.join(found, F.col("conv_id").eqNullSafe(F.col("id")), "left").select(
+        "conv_id", *[F.coalesce(c, F.lit(0).cast("long")).alias(c) for c in counts], F.coalesce("audit", F.lit("")).alias("audit"), said.alias("repaired_sha256")
+    )
