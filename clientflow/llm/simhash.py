@@ -23,7 +23,7 @@ from clientflow.llm.components import connected_components
 from clientflow.llm.words import text_slices
 
 #: Fingerprints under one upper node that a task searches at once; more are factored again.
-NODE_SIZE = 1 << 16
+NODE_SIZE = 1 << 11
 #: Children of an inner node.
 FAN = 8
 #: Searches made at once: few as long as they find much, and up to this many.
