@@ -75,8 +75,8 @@ def read_turns(formatted: Column) -> Column:
     return F.transform(
         marked,
         lambda t: F.struct(
-            unescape(F.regexp_extract(t, r"(?s)^### ((?:[^\\:]|\\.)*): ", 1)).alias("role"),
-            unescape(F.regexp_replace(t, r"(?s)^### (?:[^\\:]|\\.)*: ", "")).alias("text"),
+            unescape(F.regexp_extract(t, r"(?s)^### ([^\\:]*+(?:\\.[^\\:]*+)*+): ", 1)).alias("role"),
+            unescape(F.regexp_replace(t, r"(?s)^### [^\\:]*+(?:\\.[^\\:]*+)*+: ", "")).alias("text"),
         ),
     )
 

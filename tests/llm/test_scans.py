@@ -74,3 +74,15 @@ def test_nearest_vectors_match_brute_force(spark):
         scores = sorted((-sum(a * b for a, b in zip(whole[q], v)), i) for i, v in whole.items() if i != q and len(v) == len(whole[q]))
         expected += [(q, k + 1, i, -s) for k, (s, i) in enumerate(scores[:5])]
     assert found == expected
+
+
+def test_long_role_reads_back(spark):
+    """A made-up role of 99,000 characters that looks like the template's marks."""
+    import hashlib
+
+    from clientflow.llm.chat_format import conversation_digests, format_examples
+
+    role = "r:\\" * 33_000
+    told = spark.createDataFrame([(1, 0, role, "hi"), (1, 1, "assistant", "yes")], "conv_id long, turn int, role string, text string")
+    found = conversation_digests(format_examples(told)).first()
+    assert found["turns_sha256"] == hashlib.sha256(f"{role}\nhi\nassistant\nyes\n".encode()).hexdigest()
