@@ -19,7 +19,7 @@ SCOPE = 200
 
 _ASSIGN = r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 #: Kind, pattern, the group whose length counts, and the least length.
-STRONG = (("assign", _ASSIGN, 2, 6), ("access", "AKIA[A-Z0-9]+", 0, 20), ("hex", "[0-9a-f]+", 0, 24))
+STRONG = (("assign", _ASSIGN, 2, 6), ("access", "AKIA[A-Z0-9]{16,}", 0, 20), ("hex", "[0-9a-f]{24,}", 0, 24))
 #: The same for weak candidates, with the kinds that complete each: one kind of every group must be near.
 WEAK = (
     ("account", r"(?i)\b(?:user|login|account|client)(?:_?name|_?id)?\x20*[:=]\x20*[A-Za-z0-9_.@-]+", 0, 6),
