@@ -60,8 +60,8 @@ def compressed(texts: pa.Array, good: bytes, bad: bytes) -> np.ndarray:
 
 
 def build_dictionary(texts: list[bytes]) -> bytes:
-    """A dictionary of what the texts have in common; empty if there are too few to build one."""
-    texts = [t[:EXAMPLE_BYTES] for t in texts if t]
+    """A dictionary of what the texts have in common, built from all their pieces; empty if there are too few to build one."""
+    texts = [t[k : k + EXAMPLE_BYTES] for t in texts for k in range(0, len(t), EXAMPLE_BYTES)]
     if len(texts) < 8:
         return b""
     try:
