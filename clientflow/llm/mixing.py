@@ -9,6 +9,7 @@ step; only one total for each domain comes back to the driver.
 
 from __future__ import annotations
 
+import warnings
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -123,25 +124,36 @@ def fit_rates(scored: DataFrame, model: DomainModel, targets: dict[str, float])
     """Steps after which expected tokens of the domains match ``targets`` (shares; others count as 0).
 
     ``scored`` has ``n_words`` and ``posteriors`` and is read once for each
-    step. The expected total stays what it is. Each domain's error counts
-    relative to its tokens, so small domains settle as fast as large ones.
+    step. The expected total stays what it is. A step solves for the domains'
+    corrections together, over the documents whose rate can still fall, so soft
+    posteriors take few steps too. Targets that no nonnegative rates meet end
+    with a warning that names the share of tokens still in the wrong domain.
     Without words, or with targets for none of the domains, rates stay at 1.
     """
     width = len(model.domains)
 
-    def totals(value: Column) -> np.ndarray:
-        weight = value * F.col("n_words")
-        row = scored.agg(*[F.sum(weight * F.col("posteriors")[d]) for d in range(width)]).first()
-        return np.array([x or 0.0 for x in row])
-
-    present = totals(F.lit(1.0))
+    def totals(value: Column) -> tuple[np.ndarray, np.ndarray]:
+        """Expected tokens of each domain, and how a correction of one domain moves each other."""
+        p = [F.col("posteriors")[d] for d in range(width)]
+        words = F.col("n_words")
+        free = F.when(F.col("_rate") > 0, words)
+        cells = [F.sum(free * p[a] * p[b]) for a in range(width) for b in range(width)]
+        row = scored.withColumn("_rate", value).agg(*[F.sum(F.col("_rate") * words * x) for x in p], *cells).first()
+        found = np.array([x or 0.0 for x in row])
+        return found[:width], found[width:].reshape(width, width)
+
+    present, moves = totals(F.lit(1.0))
     wanted = np.array([max(0.0, targets.get(name, 0.0)) for name in model.domains])
     if present.sum() == 0 or wanted.sum() == 0:
         return []
     wanted = wanted / wanted.sum() * present.sum()
     steps: list[list[float]] = []
     now = present
-    while len(steps) < STEPS and np.abs(now - wanted).max() > TOLERANCE * present.sum():
-        steps.append(((now - wanted) / np.maximum(present, 1e-9)).tolist())
-        now = totals(rate(steps))
+    while (error := np.abs(now - wanted).max() / present.sum()) > TOLERANCE:
+        if len(steps) == STEPS:
+            warnings.warn(f"token shares miss their targets by up to {error:.4f}", stacklevel=2)
+            break
+        # A trace on the diagonal keeps domains without words, or always found together, solvable.
+        steps.append(np.linalg.solve(moves + 1e-9 * present.sum() * np.eye(width), now - wanted).tolist())
+        now, moves = totals(rate(steps))
     return steps

@@ -1,5 +1,8 @@
 """Classifiers by their held-out accuracy, mixing by the shares it reaches."""
 
+from types import SimpleNamespace
+
+import pytest
 from pyspark.sql import functions as F
 
 from clientflow.llm import jobs
@@ -16,7 +19,10 @@ def _accuracy(scored, labels, column):
 def test_held_out_accuracy(spark, small):
     labels = spark.read.parquet(f"{small}/labels.parquet")
     assert _accuracy(jobs.quality_scores(spark, small), labels, "quality") > 0.9
-    assert _accuracy(jobs.toxicity_scores(spark, small), labels, "toxic") > 0.85
+    # Most texts are clean, so toxic and clean ones are counted apart.
+    told = jobs.toxicity_scores(spark, small).where("held_out").join(labels, "doc_id")
+    caught, alarms = (told.where(f"toxic = {t}").agg(F.avg("predicted")).first()[0] for t in (1, 0))
+    assert caught > 0.8 and alarms < 0.2
 
 
 def test_models_without_examples(documents, spark):
@@ -42,6 +48,18 @@ def test_rates_reach_targets(documents, prose):
     assert abs(share - 0.5) < 0.01 and least >= 0 and count == 202
 
 
+def test_soft_domains_reach_targets_or_say_so(spark):
+    """Made-up posteriors of 0.55 and 0.45: no rates can lift a domain above 0.55."""
+    rows = [(5 + 7 * k % 90, [0.55, 0.45] if k % 2 else [0.45, 0.55]) for k in range(100)]
+    scored = spark.createDataFrame(rows, "n_words long, posteriors array<double>").coalesce(1)
+    model = SimpleNamespace(domains=["a", "b"])
+    a = F.col("rate") * F.col("n_words")
+    rated = scored.withColumn("rate", rate(fit_rates(scored, model, {"a": 0.54, "b": 0.46})))
+    assert abs(rated.agg(F.sum(a * F.col("posteriors")[0]) / F.sum(a)).first()[0] - 0.54) < 0.002
+    with pytest.warns(UserWarning, match="miss their targets"):
+        fit_rates(scored, model, {"a": 0.9, "b": 0.1})
+
+
 def test_rates_without_labels_stay_one(documents):
     table = documents([(1, "some words")])
     model = fit_domains(table, table.select("doc_id", F.lit(None).cast("string").alias("domain")))
