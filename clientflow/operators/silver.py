@@ -78,13 +78,13 @@ def type_rows(bronze: DataFrame, rules: ProductRules = DEFAULT_RULES) -> DataFra
     return typed.withColumn("reason", reason).withColumn("flag_v", flag).drop("_raw_folded")
 
 
-def valid_rows(typed: DataFrame) -> DataFrame:
+def valid_rows(typed: DataFrame, carry: tuple[str, ...] = ("id", "source_file", "line_no")) -> DataFrame:
     """Valid rows of :func:`type_rows`, projected to silver names (before repair).
 
-    An ``id`` column, when present, is carried along; ``source_file`` and
-    ``line_no`` are kept for lineage.
+    Columns named in ``carry`` are carried along when present: by default the
+    ``id``, and ``source_file`` and ``line_no`` for lineage.
     """
-    carried = [c for c in ("id", "source_file", "line_no") if c in typed.columns]
+    carried = [c for c in carry if c in typed.columns]
     return typed.where(F.col("reason").isNull()).select(
         *carried,
         F.col("client_id_v").alias("client_id"),

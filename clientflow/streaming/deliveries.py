@@ -20,7 +20,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import IntegerType, StructType
@@ -51,12 +51,12 @@ class StreamPaths:
         return f"{self.root}/_checkpoints/{name}"
 
 
-def read_deliveries(spark: SparkSession, landing: str, files_per_batch: int = 1) -> DataFrame:
-    """Stream delivered files in arrival order, a bounded number per micro-batch."""
-    reader: DataStreamReader = (
-        spark.readStream.schema(BRONZE).option("maxFilesPerTrigger", files_per_batch).option("latestFirst", "false")
-    )
-    return reader.parquet(landing)
+def read_deliveries(spark: SparkSession, landing: str, files_per_batch: int | None = None) -> DataFrame:
+    """Stream delivered files; a micro-batch takes all that have landed, or a bounded number, oldest first."""
+    reader: DataStreamReader = spark.readStream.schema(BRONZE)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(landing).select(*BRONZE.fieldNames())
 
 
 def _run(stream: DataFrame, handler, checkpoint: str) -> None:
@@ -154,34 +154,43 @@ def append_silver(
     paths: StreamPaths,
     rules: ProductRules = DEFAULT_RULES,
 ) -> DataFrame:
-    """Append each delivery to silver, repairing registrations with what is known then.
+    """Append deliveries to silver, repairing registrations with what was known when each arrived.
 
-    A zero registration takes the smallest month of its client over the
-    client-month log of earlier batches plus this batch; rows appended earlier
-    are never rewritten. Invalid rows go to the quarantine, per batch.
+    Rows that share a load time are one delivery, whatever files hold them and
+    however many deliveries a micro-batch takes. A zero registration takes the
+    smallest month of its client over all deliveries up to its own, those of
+    earlier batches included; rows appended earlier are never rewritten.
+    Invalid rows go to the quarantine, per batch.
     """
     silver_path = paths.table("silver_appended")
     months_path = paths.table("client_months")
+    ids_path = paths.table("silver_last_ids")
     quarantine_path = paths.table("silver_appended_quarantine")
+    up_to_load = Window.partitionBy(CLIENT).orderBy("load")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        typed = type_rows(with_surrogate_id(batch), rules)
+        load = F.coalesce("received_at", F.lit(0).cast("timestamp"))
+        typed = type_rows(with_surrogate_id(batch.withColumn("load", load)), rules)
         _write_batch(quarantine_rows(typed), quarantine_path, batch_id)
-        valid = valid_rows(typed)
-        batch_months = valid.groupBy(CLIENT).agg(F.min(MONTH).alias("first_month"))
-        earlier = _before(spark, months_path, batch_id, "client_id bigint, first_month int").drop(BATCH)
-        known = earlier.unionByName(batch_months).groupBy(CLIENT).agg(F.min("first_month").alias("first_month"))
+        valid = valid_rows(typed, ("id", "load"))
+        batch_months = valid.groupBy(CLIENT, "load").agg(F.min(MONTH).alias("first_month"))
+        earlier = _before(spark, months_path, batch_id, "client_id bigint, load timestamp, first_month int").drop(BATCH)
+        # A client has one row per load here, however many transactions it has.
+        known = earlier.unionByName(batch_months).withColumn("first_month", F.min("first_month").over(up_to_load))
+        known = known.dropDuplicates([CLIENT, "load"])
         zero = valid.where(F.col("registration_month_date") == 0)
         repaired = (
-            zero.join(known, CLIENT, "inner")
+            zero.join(known, [CLIENT, "load"], "inner")
             .withColumn("registration_month_date", F.col("first_month"))
             .select(*valid.columns)
         )
         rows = valid.where(F.col("registration_month_date") != 0).unionByName(repaired)
-        # Ids must not collide across batches: the batch id takes the top bits.
-        rows = rows.withColumn("id", F.col("id") + F.shiftleft(F.lit(batch_id).cast("bigint"), 40))
-        _write_batch(rows.select(*SILVER_COLUMNS), silver_path, batch_id)
+        last = _before(spark, ids_path, batch_id, "last_id bigint").agg(F.max("last_id")).first()[0] or 0
+        _write_batch(rows.withColumn("id", F.col("id") + F.lit(last)).select(*SILVER_COLUMNS), silver_path, batch_id)
         _write_batch(batch_months, months_path, batch_id)
+        written = _read_snapshot(spark, silver_path, batch_id)
+        if written is not None:
+            _write_batch(written.agg(F.max("id").alias("last_id")), ids_path, batch_id)
 
     _run(stream, handle, paths.checkpoint("silver_appended"))
     return spark.read.parquet(silver_path).select(*SILVER_COLUMNS)

@@ -58,13 +58,13 @@ def test_gold_upsert_equals_batch_gold_after_restart(spark, landed, every):
     landing = os.path.join(scratch, "landing")
     glob_path = _land(spark, landing, batches[:1])
     # Stop after the first delivery, then resume from the checkpoint with two more.
-    upsert_gold(spark, read_deliveries(spark, glob_path), paths, snapshot_every=every)
+    upsert_gold(spark, read_deliveries(spark, glob_path, files_per_batch=1), paths, snapshot_every=every)
     for i, b in enumerate(batches[1:], start=1):
         folder = os.path.join(landing, f"delivery-{i:05d}")
         spark.createDataFrame(b, BRONZE).coalesce(1).write.parquet(folder)
         for f in os.listdir(folder):
             os.utime(os.path.join(folder, f), (1_000_000 + i, 1_000_000 + i))
-    gold = upsert_gold(spark, read_deliveries(spark, glob_path), paths, snapshot_every=every)
+    gold = upsert_gold(spark, read_deliveries(spark, glob_path, files_per_batch=1), paths, snapshot_every=every)
     all_rows = spark.createDataFrame(rows + batches[2], BRONZE)
     assert as_set(gold) == as_set(gold_ops.build_gold(build_silver(all_rows)))
     snapshots = sorted(os.listdir(paths.table("gold_snapshot"))) if every <= 2 else []
@@ -81,11 +81,12 @@ def test_bronze_ingest_keeps_each_line_once(spark, landed):
     assert sorted(map(tuple, bronze.collect()), key=repr) == sorted(rows, key=repr)
 
 
-def test_silver_append_repairs_with_what_is_known(spark, landed):
+@pytest.mark.parametrize("files_per_batch", [1, None])
+def test_silver_append_repairs_with_what_is_known(spark, landed, files_per_batch):
     rows, batches, scratch = landed
     paths = StreamPaths(os.path.join(scratch, "tables"))
     glob_path = _land(spark, os.path.join(scratch, "landing"), batches)
-    silver = append_silver(spark, read_deliveries(spark, glob_path), paths)
+    silver = append_silver(spark, read_deliveries(spark, glob_path, files_per_batch), paths)
     got = as_set(silver.drop("id"), *[c for c in SILVER_COLUMNS if c != "id"])
     by_client_month = {(r[0], r[1]): r[2] for r in got}
     # Client 2's month-3 row arrived before its month-1 row: repaired to 3, kept.
