@@ -1,7 +1,7 @@
 """Silver to gold: one row per client and month with approved money and activity.
 
-The reference design joins a banking aggregate to a non-banking aggregate; here
-both are one conditional aggregate over approved rows, grouped once on
+Banking and non-banking money are not aggregated apart and joined: both come
+from one conditional aggregate over approved rows, grouped once on
 (client, month) with map-side partial aggregation, which also absorbs a client
 holding a large share of all rows.
 """
