@@ -2,12 +2,13 @@
 
 import math
 import random
+import re
 
 from pyspark.sql import functions as F
 
 from clientflow.llm.chat_format import conversation_digests, format_examples
 from clientflow.llm.license_scan import find_licenses
-from clientflow.llm.secret_scan import find_secrets, mask_secrets
+from clientflow.llm.secret_scan import PARTS, SCOPE, STRONG, WEAK, find_secrets, mask_secrets
 from clientflow.llm.vector_search import nearest_vectors
 
 
@@ -86,3 +87,42 @@ def test_long_role_reads_back(spark):
     told = spark.createDataFrame([(1, 0, role, "hi"), (1, 1, "assistant", "yes")], "conv_id long, turn int, role string, text string")
     found = conversation_digests(format_examples(told)).first()
     assert found["turns_sha256"] == hashlib.sha256(f"{role}\nhi\nassistant\nyes\n".encode()).hexdigest()
+
+
+def _secrets_by_hand(text):
+    """Strong spans, and weak ones with complementary parts near, compared pair by pair."""
+    strong, weak = [], []
+    for rows, found in ((STRONG, strong), (WEAK, weak)):
+        for kind, pattern, group, least in rows:
+            matches = re.finditer(pattern, text, re.ASCII)
+            found += [(m.start(), kind, m.end()) for m in matches if len(m[group]) >= least]
+    near = {s: {PARTS[kind] for at, kind, _ in strong + weak if abs(at - s[0]) <= SCOPE} for s in weak}
+    completed = {"account": {"secret"}, "blob": {"identifier", "endpoint"}}
+    kept = [s for s in weak if (near[s] >= {"identifier", "secret"} if s[1] == "endpoint" else near[s] & completed[s[1]])]
+    order = [kind for kind, *_ in STRONG + WEAK]
+    return [[(k, a, b) for a, k, b in sorted(spans, key=lambda s: (s[0], order.index(s[1])))] for spans in (strong, kept)]
+
+
+def test_secrets_match_a_plain_search(documents):
+    # All credentials here are made up for the test.
+    own = random.Random(8)
+    parts = ["api_key = 'abc12345'", "AKIA" + "Z8" * 9, "0123abcd" * 4, "user_id: someone", "Zx9" * 14, "https://example.org/p", "é" * 50, "far " * 30, "token: x"]
+    rows = [(k, " ".join(own.choice(parts) for _ in range(own.choice([0, 1, 5, 40, 300])))) for k in range(60)]
+    found = {r["doc_id"]: [[tuple(s) for s in r[c]] for c in ("strong", "weak")] for r in find_secrets(documents(rows)).collect()}
+    expected = {k: _secrets_by_hand(text) for k, text in rows}
+    assert found == expected and any(weak for _, weak in expected.values())
+    masked = {r["doc_id"]: r["text"] for r in mask_secrets(documents(rows)).collect()}
+    for k, text in rows:
+        out, done = "", 0
+        for start, end in sorted((a, b) for spans in expected[k] for _, a, b in spans):
+            if start >= done:
+                out += text[done:start] + "[secret]"
+            done = max(done, end)
+        assert masked[k] == out + text[done:]
+
+
+def test_secrets_of_a_very_long_text(documents):
+    """A made-up text of a million characters that holds nothing but long hexadecimal runs."""
+    text = " ".join(f"{k:032x}" for k in range(30_000))
+    found = find_secrets(documents([(1, text)])).first()
+    assert [(s["start"], s["end"]) for s in found["strong"]] == [(33 * k, 33 * k + 32) for k in range(30_000)]
