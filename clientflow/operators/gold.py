@@ -11,9 +11,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clientflow.operators.numbering import number_rows
 from clientflow.rules import DEFAULT_RULES, ProductRules
 from clientflow.schemas import GOLD_COLUMNS, GOLD_KEY, MONEY
 
+
 def _money_sum(condition: Column) -> Column:
     """Exact sum of total_value where condition holds, 0 when none, as decimal(18,2)."""
     return F.coalesce(F.sum(F.when(condition, F.col("total_value"))), F.lit(0)).cast(MONEY)
@@ -149,6 +151,43 @@ def tpv_by_month(gold: DataFrame) -> DataFrame:
     )
 
 
+def tpv_concentration(gold: DataFrame, parts: int = 10) -> DataFrame:
+    """Banking money per month and decile of clients, those with the most money first.
+
+    Clients of a month are ranked by the money they moved in and out, equal
+    money by client. The client at rank r of N is in decile 1 plus the whole
+    part of 10 (r - 1) / N, so a month with few clients lacks some deciles.
+    ``share`` is null when the month moved no money. ``parts`` sets another
+    number of groups.
+
+    A month can hold most of gold, so it is not ranked in a window of its own:
+    one sort over all months spreads it over tasks, rows are numbered from the
+    stored result, and a month's first number gives the ranks within it.
+    """
+    wide = "decimal(38,2)"
+    month = "month_date_transaction"
+    money = F.col("total_tpv_in_banking") + F.col("total_tpv_out_banking")
+    ordered = gold.select(month, "client_id", money.cast(wide).alias("money")).orderBy(month, F.desc("money"), "client_id")
+    numbered = number_rows(ordered.checkpoint(), "place")
+    months = numbered.groupBy(month).agg(
+        F.min("place").alias("first"), F.count(F.lit(1)).alias("all_clients"), F.sum("money").alias("all_money")
+    )
+    decile = F.expr(f"cast({parts} * (place - first) div all_clients + 1 as int)")
+    return (
+        numbered.join(F.broadcast(months), month)  # one row a month
+        .groupBy(month, decile.alias("decile"))
+        .agg(
+            F.count(F.lit(1)).alias("clients"),
+            F.sum("money").cast(wide).alias("money"),
+            F.min("money").alias("smallest_money"),
+            F.first("all_money").cast("double").alias("all_money"),
+        )
+        .withColumn("share", F.when(F.col("all_money") != 0, F.col("money").cast("double") / F.col("all_money")))
+        .drop("all_money")
+        .orderBy(month, "decile")
+    )
+
+
 def money_conservation(silver: DataFrame, rules: ProductRules = DEFAULT_RULES) -> DataFrame:
     """Per month and direction, approved silver money against where gold puts it.
 

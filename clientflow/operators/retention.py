@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clientflow.operators.lifecycle import CATEGORIES, CLIENT, MONTH, with_classes, with_history
+from clientflow.rules import DEFAULT_RULES, ProductRules, fold
 
 WIDE_MONEY = "decimal(38,2)"
 
@@ -103,6 +104,54 @@ def cohort_retention(gold: DataFrame) -> DataFrame:
     )
 
 
+def entry_product_retention(silver: DataFrame, rules: ProductRules = DEFAULT_RULES) -> DataFrame:
+    """Banking products through which clients first became active, and how many were active a month later.
+
+    A client's entry products are those of the rows that made it active in its
+    first active month; a client with several counts under each, and under
+    ``only_product_clients`` when it has one. Products differing in case or
+    accents are one. What happened a month later is null for the latest month
+    of gold.
+
+    Silver shrinks to one row per client, month and banking product before its
+    shuffle; the windows over a client see no more than those.
+    """
+    banking = silver.where(F.col("is_approved") & rules.in_banking_list(F.col("product_type")))
+    used = banking.groupBy(CLIENT, MONTH, fold(F.col("product_type")).alias("product")).agg(
+        F.max("is_activity_transaction_banking").alias("active")
+    )
+    own = Window.partitionBy(CLIENT)
+    first = F.min(F.when(F.col("active"), F.col(MONTH))).over(own)
+    began = used.withColumn("first", first).withColumn("entry", F.col("active") & (F.col(MONTH) == F.col("first")))
+    known = began.select(
+        MONTH,
+        "product",
+        "entry",
+        F.count_if("entry").over(own).alias("entries"),
+        F.max(F.col("active") & (F.col(MONTH) == F.col("first") + 1)).over(own).alias("stayed"),
+    )
+    counts = known.groupBy(MONTH, "product").agg(
+        F.count_if("entry").alias("clients"),
+        F.count_if(F.col("entry") & (F.col("entries") == 1)).alias("only_product_clients"),
+        F.count_if(F.col("entry") & F.col("stayed")).alias("stayed"),
+    )
+    latest = F.max(MONTH).over(Window.partitionBy())  # a few rows a month
+    stayed = F.when(F.col(MONTH) < F.col("latest"), F.col("stayed"))
+    return (
+        counts.withColumn("latest", latest)
+        .where("clients > 0")
+        .select(
+            F.col(MONTH).alias("first_active_month"),
+            "product",
+            "clients",
+            "only_product_clients",
+            stayed.alias("active_next_month"),
+            (stayed / F.col("clients")).alias("retention"),
+        )
+        .orderBy("first_active_month", "product")
+    )
+
+
 def client_lifecycle_path(gold: DataFrame, adjacency: str = "row") -> DataFrame:
     """One row per client: its first active month and its gold months in order, with their lifecycle classes.
 

@@ -6,7 +6,8 @@ month than its transaction month rewrites an older gold row, so an
 incremental rebuild that recomputes only recent months would miss it. This
 report measures, per month of arrival, which transaction months were
 changed and how far back they lie, which sizes the rebuild window. A second
-report gives the published figures as they stood at each month-end close.
+report gives the published figures as they stood at each month-end close, and
+a feed gives the gold rows that each close added or changed.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clientflow.rules import DEFAULT_RULES, ProductRules
+from clientflow.schemas import GOLD_COLUMNS, GOLD_KEY, MONEY
 
 WIDE_MONEY = "decimal(38,2)"
 
@@ -81,6 +83,87 @@ def monthly_close_history(typed: DataFrame, rules: ProductRules = DEFAULT_RULES)
     )
 
 
+def gold_change_feed(typed: DataFrame, rules: ProductRules = DEFAULT_RULES) -> DataFrame:
+    """Gold rows that are new or changed at each month-end close, with their values as of that close.
+
+    ``typed`` is the output of :func:`clientflow.operators.silver.type_rows`
+    (it keeps ``received_at``). Closes are those of
+    :func:`monthly_close_history`. ``change`` is ``insert`` for a client-month's
+    first row and ``update`` for later ones; a close that leaves a gold row as
+    it was has no row for it.
+
+    Gold is not rebuilt for each close. Rows shrink to one per client, month
+    and arrival month, and running totals over the arrivals give each gold row
+    as it stood. One value can change without own arrivals: the registration of
+    rows delivered without one is the client's first month, which an earlier
+    month arriving late moves. Such client-months get a row without money for
+    each of those arrivals.
+    """
+    d, reg, value = F.col("direction_v"), F.col("registration_v"), F.col("total_value_v")
+    banking = F.col("is_approved_v") & rules.in_banking_list(F.col("product_v"))
+    other = F.col("is_approved_v") & ~rules.in_banking_list(F.col("product_v"))
+    money = {
+        "total_tpv_in_banking": banking & (d == "IN"),
+        "total_tpv_out_banking": banking & (d == "OUT"),
+        "total_tpv_in_outros": other & (d == "IN"),
+        "total_tpv_out_outros": other & (d == "OUT"),
+    }
+    arrived = (
+        typed.where(F.col("reason").isNull() & F.col("received_at").isNotNull())
+        .groupBy(
+            F.col("client_id_v").alias("client_id"),
+            F.col("month_v").alias("month_date_transaction"),
+            F.date_format(_utc_wall("received_at"), "yyyy-MM").alias("close_month"),
+        )
+        .agg(
+            F.max(banking).alias("banking"),
+            F.max(banking & (reg == 0)).alias("unregistered"),
+            F.min(F.when(banking & (reg != 0), reg)).alias("registered"),
+            F.max(banking & F.col("flag_v")).alias("active"),
+            *[F.sum(F.when(condition, value)).alias(name) for name, condition in money.items()],
+        )
+        .checkpoint()
+    )
+    client = Window.partitionBy("client_id").orderBy("close_month")
+    first = F.min("month_date_transaction").over(client.rangeBetween(Window.unboundedPreceding, Window.currentRow))
+    # At most one row per client and month on either side.
+    moved = (
+        arrived.select("client_id", "close_month", first.alias("first"))
+        .groupBy("client_id", "first")
+        .agg(F.min("close_month").alias("close_month"))
+    )
+    waiting = arrived.where("unregistered").groupBy(*GOLD_KEY).agg(F.min("close_month").alias("since"))
+    touched = waiting.join(moved, "client_id").where(F.col("close_month") > F.col("since")).select(*GOLD_KEY, "close_month")
+    merged = (
+        arrived.unionByName(touched, allowMissingColumns=True)
+        .groupBy(*GOLD_KEY, "close_month")
+        .agg(
+            *[F.max(c).alias(c) for c in ("banking", "unregistered", "active")],
+            F.min("registered").alias("registered"),
+            *[F.sum(c).alias(c) for c in money],
+        )
+        .withColumn("first", first)
+    )
+    row = Window.partitionBy(*GOLD_KEY).orderBy("close_month")
+    so_far = row.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    registration = F.least(F.min("registered").over(so_far), F.when(F.max("unregistered").over(so_far), F.col("first")))
+    gold = merged.select(
+        "close_month",
+        *GOLD_KEY,
+        registration.alias("registration_month_date"),
+        *[F.coalesce(F.sum(c).over(so_far), F.lit(0)).cast(MONEY).alias(c) for c in money],
+        F.coalesce(F.max("active").over(so_far), F.lit(False)).alias("is_active_banking"),
+        F.max("banking").over(so_far).alias("kept"),
+    ).where("kept")
+    values = F.struct(*GOLD_COLUMNS[2:])
+    before = F.lag(values).over(row)
+    return (
+        gold.withColumn("before", before)
+        .where(~F.col("before").eqNullSafe(values))
+        .select("close_month", F.when(F.col("before").isNull(), "insert").otherwise("update").alias("change"), *GOLD_COLUMNS)
+    )
+
+
 def late_revision_window(
     typed: DataFrame,
     rules: ProductRules = DEFAULT_RULES,

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from clientflow.operators import gold as gold_ops
 from clientflow.operators import lifecycle, quality, retention, revisions
+from clientflow.operators.forecast import client_activity_forecast as forecast_activity
 from clientflow.operators.numbering import number_rows, with_surrogate_id
 from clientflow.operators.silver import (
     backfill_registration as backfill_rows,
@@ -34,12 +35,14 @@ from clientflow.plans.pipeline import (
     run_layers,
     run_lifecycle_matrix,
     stage_typed,
+    write_gold,
     write_silver,
 )
 from clientflow.schemas import GOLD, RAW_COLUMNS, SILVER_COLUMNS
 from clientflow.sources.catalog import data_dictionary
 from clientflow.sources.csv_files import export_csv, parse_csv_lines, read_csv_files
-from clientflow.sources.tables import layer_root, read_bronze, read_table
+from clientflow.sources.delivery import deliver
+from clientflow.sources.tables import layer_root, read_bronze, read_table, write_layer
 
 
 def table_path(source_dir: str, name: str) -> str:
@@ -260,6 +263,11 @@ def tpv_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
     return gold_ops.tpv_by_month(_unrepaired_gold(spark, source_dir))
 
 
+def tpv_concentration(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How much of each month's banking money the largest clients move, by decile."""
+    return gold_ops.tpv_concentration(_unrepaired_gold(spark, source_dir))
+
+
 def layer_rebuild(spark: SparkSession, source_dir: str) -> DataFrame:
     """Run the silver and gold builds twice over the same input; return the final gold."""
     paths = _paths(spark, "layer_rebuild")
@@ -315,6 +323,16 @@ def cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
     return retention.cohort_retention(_unrepaired_gold(spark, source_dir))
 
 
+def entry_product_retention(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Banking products through which clients start, and how many of them stay."""
+    return retention.entry_product_retention(_valid(spark, source_dir))
+
+
+def client_activity_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each client's chance of being active next month, and the same for the latest month as a test."""
+    return forecast_activity(_unrepaired_gold(spark, source_dir))
+
+
 def client_lifecycle_path(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each client's months in order with their lifecycle classes."""
     return retention.client_lifecycle_path(_gold(spark, source_dir, "client_lifecycle_path"))
@@ -333,6 +351,14 @@ def monthly_close_history(spark: SparkSession, source_dir: str) -> DataFrame:
     return revisions.monthly_close_history(type_rows(raw(spark, source_dir)))
 
 
+def gold_change_feed(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Gold rows that each month-end close added or changed, stored by close so that one can be read alone."""
+    feed = revisions.gold_change_feed(type_rows(raw(spark, source_dir)))
+    path = f"{layer_root(spark, 'gold_change_feed')}/feed"
+    write_layer(feed, path, ("close_month",))
+    return read_table(spark, path, feed.schema)
+
+
 def duplicate_rows_report(spark: SparkSession, source_dir: str) -> DataFrame:
     return quality.duplicate_rows_report(raw(spark, source_dir))
 
@@ -354,6 +380,16 @@ def csv_export(spark: SparkSession, source_dir: str) -> DataFrame:
     return read_csv_files(spark, path, columns)
 
 
+def delivery_package(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Bronze, silver, gold and the lifecycle matrix delivered as CSV files, with their control totals."""
+    paths = _paths(spark, "delivery_package")
+    bronze = raw(spark, source_dir)
+    silver = write_silver(spark, bronze, paths)
+    gold = write_gold(spark, silver, paths)
+    tables = {"bronze": bronze.select(*RAW_COLUMNS), "silver": silver, "gold": gold, "matrix": lifecycle.lifecycle_matrix(gold)}
+    return deliver(spark, tables, f"{paths.root}/delivery")
+
+
 def bronze_csv_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
     """Load CSV lines into a stored bronze table; malformed lines are set aside."""
     return ingest_csv_lines(spark, csv_lines(spark, source_dir), _paths(spark, "bronze_csv_ingest"))
