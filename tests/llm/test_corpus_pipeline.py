@@ -21,3 +21,13 @@ def test_stages_drop_only_what_they_look_for(spark, documents, prose, scratch):
 
     assert left(drop_near_duplicates) == sorted((r for r in rows if r not in [(None, copied), (9, f"{copied} more")]), key=repr)
     assert left(drop_benchmark_text) == sorted(rows[:8], key=repr)
+
+
+def test_short_benchmark_items_drop_nothing(spark, documents, scratch):
+    """Made-up benchmark items: one common word, and a passage of six words."""
+    rows = [(1, "the cat sat"), (2, "He said: one two three four five six!"), (3, None)]
+    documents(rows).write.parquet(f"{scratch}/documents")
+    items = [("a", "the"), ("b", "one two three four five six")]
+    spark.createDataFrame(items, "item_id string, text string").write.parquet(f"{scratch}/benchmark.parquet")
+    kept = drop_benchmark_text(spark, spark.read.parquet(f"{scratch}/documents"), scratch)
+    assert sorted(r["doc_id"] for r in kept.collect()) == [1, 3]
