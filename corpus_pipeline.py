@@ -16,8 +16,10 @@ from clientflow.llm.secret_scan import mask_secrets
 from clientflow.llm.toxicity import score_toxicity
 from clientflow.sources.tables import shared_root
 
-#: Score from which a document is dropped as toxic.
+#: Score from which a document is dropped as toxic. A lower one finds no more toxic texts and loses clean ones.
 TOXIC = 0.5
+#: Words of a benchmark item that must stand together for a document to be dropped: shorter runs are common speech.
+PASSAGE = 5
 
 
 def _table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
@@ -51,10 +53,11 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep documents that share no passage with a benchmark item."""
+    """Keep documents that share no passage of ``PASSAGE`` words or more with a benchmark item."""
     keyed = with_row_key(docs)
     found = find_benchmark_text(keyed.select(F.col("_key").alias("doc_id"), "text"), _table(spark, sf_dir, "benchmark"))
-    return keyed.join(found.where(F.size("spans") > 0).select(F.col("doc_id").alias("_key")), "_key", "left_anti").select(*docs.columns)
+    copied = F.exists("spans", lambda s: s["end"] - s["start"] >= PASSAGE)
+    return keyed.join(found.where(copied).select(F.col("doc_id").alias("_key")), "_key", "left_anti").select(*docs.columns)
 
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
