@@ -5,10 +5,11 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from clientflow.llm import jobs
+from clientflow.llm import jobs, mixing
 from clientflow.llm.compression_quality import score_quality, train_quality
 from clientflow.llm.mixing import domain_posteriors, fit_domains, fit_rates, rate
 from clientflow.llm.toxicity import score_toxicity, train_toxicity
+from clientflow.llm.words import SLICE_BYTES, hash_words
 
 
 def _accuracy(scored, labels, column):
@@ -60,6 +61,14 @@ def test_soft_domains_reach_targets_or_say_so(spark):
         fit_rates(scored, model, {"a": 0.9, "b": 0.1})
 
 
+def test_domains_are_learnt_a_few_megabytes_at_a_time(documents, monkeypatch):
+    table = documents([(i, f"word{i} " * 60_000) for i in range(16)])
+    sizes = []
+    monkeypatch.setattr(mixing, "hash_words", lambda texts, words: sizes.append(texts.nbytes) or hash_words(texts, words))
+    fit_domains(table, table.select("doc_id", F.lit("x").alias("domain")))
+    assert sum(sizes) > 2 * SLICE_BYTES and max(sizes) < 1.5 * SLICE_BYTES
+
+
 def test_rates_without_labels_stay_one(documents):
     table = documents([(1, "some words")])
     model = fit_domains(table, table.select("doc_id", F.lit(None).cast("string").alias("domain")))
