@@ -26,6 +26,9 @@ from clientflow.operators.silver import RULE_ORDER, rule_checks, type_rows
 from clientflow.rules import DEFAULT_RULES, ProductRules, fold
 from clientflow.schemas import GOLD_KEY
 
+# File lines that one task counts when it looks for repeated ones.
+LINES_PER_TASK = 500_000
+
 
 def _distinct_texts(bronze: DataFrame, *columns: str) -> DataFrame:
     """Distinct non-null texts of one or more raw columns as ``raw_text``."""
@@ -177,9 +180,17 @@ def key_check(df: DataFrame, keys: list[str] = GOLD_KEY) -> DataFrame:
 
 
 def duplicate_rows_report(bronze: DataFrame) -> DataFrame:
-    """File lines held by two or more rows, as left by a loader restart."""
+    """File lines held by two or more rows, as left by a loader restart.
+
+    Nearly every line is a group of its own, so a task's memory follows the
+    lines it counts. Rows are counted first and dealt to as many tasks as keep
+    that number bounded.
+    """
+    tasks = bronze.count() // LINES_PER_TASK + 1
     return (
-        bronze.groupBy("source_file", "line_no")
+        bronze.select("source_file", "line_no", "received_at")
+        .repartition(tasks, "source_file", "line_no")
+        .groupBy("source_file", "line_no")
         .agg(F.count(F.lit(1)).alias("copies"), F.min("received_at").alias("received_at"))
         .where(F.col("copies") > 1)
     )

@@ -2,6 +2,7 @@
 
 import re
 
+from clientflow.operators import quality
 from clientflow.plans import jobs
 
 
@@ -21,6 +22,14 @@ def test_reports_prune_columns(spark, small_dir):
     assert "ReadSchema: struct<source_file:string,line_no:bigint,received_at:timestamp>" in scan
 
 
+def test_repeated_lines_are_counted_by_more_tasks_when_there_are_more(spark, small_dir, monkeypatch):
+    rows = jobs.raw(spark, small_dir)
+    monkeypatch.setattr(quality, "LINES_PER_TASK", 1000)
+    plan = _plan(quality.duplicate_rows_report(rows))
+    tasks = re.findall(r"Exchange hashpartitioning\(source_file#\d+, line_no#\d+L?, (\d+)\)", plan)
+    assert tasks == [str(rows.count() // 1000 + 1)], plan
+
+
 def test_supplied_gold_collapses_copies_before_shuffling(spark, small_dir):
     lines = _plan(jobs.lifecycle_matrix_supplied(spark, small_dir)).splitlines()
     exchanges = [i for i, line in enumerate(lines) if "Exchange hashpartitioning" in line]
