@@ -26,6 +26,7 @@ from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import IntegerType, StructType
 
 from clientflow.operators.numbering import with_surrogate_id
+from clientflow.operators.quality import duplicate_rows_report
 from clientflow.operators.silver import quarantine_rows, type_rows, valid_rows
 from clientflow.rules import DEFAULT_RULES, ProductRules
 from clientflow.schemas import BRONZE, GOLD, GOLD_COLUMNS, MONEY, SILVER_COLUMNS
@@ -36,6 +37,8 @@ CLIENT = "client_id"
 MONTH = "month_date_transaction"
 # Batches between two snapshots of the gold stream's partials and gold.
 SNAPSHOT_EVERY = 8
+# Repeated file lines up to which they are sent to every task; more are joined by a shuffle.
+BROADCAST_LINES = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -116,6 +119,16 @@ def _before(spark: SparkSession, path: str, batch_id: int, schema_ddl: str) -> D
 # Bronze ---------------------------------------------------------------------
 
 
+def _each_line_once(rows: DataFrame) -> DataFrame:
+    """One row of each file line; only rows of repeated lines are moved to find it."""
+    repeated = duplicate_rows_report(rows).select(F.col("source_file").alias("_file"), F.col("line_no").alias("_line")).checkpoint()
+    if repeated.count() <= BROADCAST_LINES:
+        repeated = F.broadcast(repeated)
+    same = F.col("source_file").eqNullSafe(F.col("_file")) & F.col("line_no").eqNullSafe(F.col("_line"))
+    copies = rows.join(repeated, same, "left_semi").dropDuplicates(["source_file", "line_no"])
+    return rows.join(repeated, same, "left_anti").unionByName(copies)
+
+
 def ingest_bronze(spark: SparkSession, stream: DataFrame, paths: StreamPaths) -> DataFrame:
     """Append each file line to bronze once; return bronze as stored.
 
@@ -126,9 +139,7 @@ def ingest_bronze(spark: SparkSession, stream: DataFrame, paths: StreamPaths) ->
     bronze_path = paths.table("bronze")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.dropDuplicates(["source_file", "line_no"]).withColumn(
-            "received_date", F.to_date("received_at")
-        )
+        rows = _each_line_once(batch).withColumn("received_date", F.to_date("received_at"))
         try:
             stored = spark.read.parquet(bronze_path)
             dates = rows.select("received_date").distinct()

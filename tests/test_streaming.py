@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from clientflow.operators import gold as gold_ops
 from clientflow.operators.silver import build_silver
 from clientflow.schemas import BRONZE, SILVER_COLUMNS
+from clientflow.streaming import deliveries
 from clientflow.streaming.deliveries import StreamPaths, append_silver, ingest_bronze, read_deliveries, upsert_gold
 
 from helpers import as_set
@@ -81,6 +82,18 @@ def test_bronze_ingest_keeps_each_line_once(spark, landed):
     assert sorted(map(tuple, bronze.collect()), key=repr) == sorted(rows, key=repr)
 
 
+@pytest.mark.parametrize("broadcast", [0, 10])
+def test_only_repeated_lines_are_moved_to_keep_one_of_each(spark, monkeypatch, broadcast):
+    """Made-up lines, one twice, one thrice and without a file name."""
+    monkeypatch.setattr(deliveries, "BROADCAST_LINES", broadcast)
+    text = ("1", "1", "1", "PIX_SALE", "IN", "true", "true", "10")
+    lines = [("a", 2), ("a", 3), ("a", 3), ("b", 3), (None, 4), (None, 4), (None, 4), (None, 5)]
+    once = deliveries._each_line_once(spark.createDataFrame([(*text, *line, DAY) for line in lines], BRONZE))
+    assert sorted(((r["source_file"] or "", r["line_no"]) for r in once.collect())) == [("", 4), ("", 5), ("a", 2), ("a", 3), ("b", 3)]
+    if broadcast:
+        assert once._jdf.queryExecution().sparkPlan().toString().count("BroadcastHashJoin") == 2
+
+
 @pytest.mark.parametrize("files_per_batch", [1, None])
 def test_silver_append_repairs_with_what_is_known(spark, landed, files_per_batch):
     rows, batches, scratch = landed
