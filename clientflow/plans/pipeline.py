@@ -65,6 +65,7 @@ def stage_typed(
     bronze: DataFrame,
     path: str,
     rules: ProductRules = DEFAULT_RULES,
+    carry: tuple[str, ...] = ("source_file", "line_no"),
 ) -> DataFrame:
     """Type and check every raw row once, store the result, and return it as stored.
 
@@ -73,11 +74,11 @@ def stage_typed(
     (validity, zero registration) reach the Parquet scan. Raw text is kept
     only for rows that break a rule, the ones the quarantine reports. The
     stored table also cuts the lineage: a lost executor recomputes from here,
-    not from the raw files.
+    not from the raw files. Columns named in ``carry`` are kept when present.
     """
     typed = type_rows(with_surrogate_id(bronze), rules)
     invalid = F.col("reason").isNotNull()
-    lineage = [c for c in ("source_file", "line_no") if c in typed.columns]
+    lineage = [c for c in carry if c in typed.columns]
     kept = typed.select(
         *lineage,
         *[F.when(invalid, F.col(c)).alias(c) for c in RAW_COLUMNS],

@@ -25,9 +25,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import IntegerType, StructType
 
-from clientflow.operators.numbering import with_surrogate_id
 from clientflow.operators.quality import duplicate_rows_report
 from clientflow.operators.silver import quarantine_rows, type_rows, valid_rows
+from clientflow.plans.pipeline import stage_typed
 from clientflow.rules import DEFAULT_RULES, ProductRules
 from clientflow.schemas import BRONZE, GOLD, GOLD_COLUMNS, MONEY, SILVER_COLUMNS
 from clientflow.sources.tables import write_layer
@@ -171,17 +171,20 @@ def append_silver(
     however many deliveries a micro-batch takes. A zero registration takes the
     smallest month of its client over all deliveries up to its own, those of
     earlier batches included; rows appended earlier are never rewritten.
-    Invalid rows go to the quarantine, per batch.
+    Invalid rows go to the quarantine, per batch. A batch is typed once and
+    stored; all of its steps read that.
     """
     silver_path = paths.table("silver_appended")
     months_path = paths.table("client_months")
     ids_path = paths.table("silver_last_ids")
     quarantine_path = paths.table("silver_appended_quarantine")
+    typed_path = paths.table("silver_appended_typed")
     up_to_load = Window.partitionBy(CLIENT).orderBy("load")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         load = F.coalesce("received_at", F.lit(0).cast("timestamp"))
-        typed = type_rows(with_surrogate_id(batch.withColumn("load", load)), rules)
+        folder = f"{typed_path}/{BATCH}={batch_id}"
+        typed = stage_typed(spark, batch.withColumn("load", load), folder, rules, ("source_file", "line_no", "load"))
         _write_batch(quarantine_rows(typed), quarantine_path, batch_id)
         valid = valid_rows(typed, ("id", "load"))
         batch_months = valid.groupBy(CLIENT, "load").agg(F.min(MONTH).alias("first_month"))

@@ -109,3 +109,5 @@ def test_silver_append_repairs_with_what_is_known(spark, landed, files_per_batch
     assert silver.count() == 5
     assert silver.select("id").distinct().count() == 5
     assert spark.read.parquet(paths.table("silver_appended_quarantine")).where(F.col("client_id") == "x").count() == 2
+    # Every delivered row was typed once and stored, for all steps to read.
+    assert spark.read.parquet(paths.table("silver_appended_typed")).count() == sum(map(len, batches))
