@@ -26,7 +26,7 @@ from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import IntegerType, StructType
 
 from clientflow.operators.quality import duplicate_rows_report
-from clientflow.operators.silver import quarantine_rows, type_rows, valid_rows
+from clientflow.operators.silver import quarantine_rows, valid_rows
 from clientflow.plans.pipeline import stage_typed
 from clientflow.rules import DEFAULT_RULES, ProductRules
 from clientflow.schemas import BRONZE, GOLD, GOLD_COLUMNS, MONEY, SILVER_COLUMNS
@@ -313,7 +313,7 @@ def upsert_gold(
 ) -> DataFrame:
     """Keep gold current over a stream of deliveries; return gold after the last batch.
 
-    Per batch: quarantine invalid rows; append the batch's partial aggregates;
+    Per batch: type and store its rows; quarantine invalid ones; append the batch's partial aggregates;
     for every client in the batch, merge all of its partials into fresh gold
     rows and append them to the gold log under the batch id. A client whose
     later row makes a month lose all banking rows is impossible (rows are only
@@ -326,10 +326,11 @@ def upsert_gold(
     gold_log = paths.table("gold_log")
     gold_snapshots = paths.table("gold_snapshot")
     quarantine_path = paths.table("gold_stream_quarantine")
+    typed_path = paths.table("gold_stream_typed")
     handled: list[int] = []
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        typed = type_rows(batch, rules)
+        typed = stage_typed(spark, batch, f"{typed_path}/{BATCH}={batch_id}", rules)
         _write_batch(quarantine_rows(typed), quarantine_path, batch_id)
         batch_partials = _partials(valid_rows(typed), rules)
         _write_batch(batch_partials, partials_path, batch_id)

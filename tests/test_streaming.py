@@ -70,6 +70,8 @@ def test_gold_upsert_equals_batch_gold_after_restart(spark, landed, every):
     assert as_set(gold) == as_set(gold_ops.build_gold(build_silver(all_rows)))
     snapshots = sorted(os.listdir(paths.table("gold_snapshot"))) if every <= 2 else []
     assert [s for s in snapshots if s.startswith("batch_id=")] == {1: ["batch_id=0", "batch_id=1", "batch_id=2"], 2: ["batch_id=1"], 8: []}[every]
+    # Every delivered row was typed once and stored, for all steps to read.
+    assert spark.read.parquet(paths.table("gold_stream_typed")).count() == sum(map(len, batches))
     reg = gold.where("client_id = 2 and month_date_transaction = 3").first()["registration_month_date"]
     assert reg == 1
 
