@@ -2,6 +2,11 @@
 
 Every conversion returns null for text that breaks its rule, so validation is a
 null test and nothing throws under ANSI mode.
+
+Numbers are parsed by ``try_cast``, which takes more than the rules do: blanks
+and control characters around a number, and for money exponents and digits of
+other scripts. Looking at a text's ends and for those few characters rules
+them out at a fraction of what a regular expression costs on every row.
 """
 
 from __future__ import annotations
@@ -16,20 +21,25 @@ MAX_DIRECTION_CHARS = 3
 
 def trim_spaces(col: Column) -> Column:
     """Remove outer space characters only (tabs and other blanks are kept)."""
-    return F.trim(col, F.lit(" "))
+    return F.trim(col)
+
+
+def _between_ends(text: Column, first: str, last: str) -> Column:
+    """Whether a text begins with a character from ``first`` up to 9 and ends with one from ``last`` up to 9."""
+    return (text >= first) & (text < ":") & F.substring(text, -1, 1).between(last, "9")
 
 
 def to_client_id(raw: Column) -> Column:
     """ASCII digits, value 0..4294967295, leading zeros allowed; else null."""
     t = trim_spaces(raw)
-    value = F.when(t.rlike(r"^[0-9]+\z"), t.try_cast("bigint"))
+    value = F.when(_between_ends(t, "0", "0"), t.try_cast("bigint"))
     return F.when(value <= F.lit(MAX_CLIENT_ID), value)
 
 
 def to_month(raw: Column) -> Column:
     """Optionally signed ASCII digits fitting a 32-bit int; else null."""
     t = trim_spaces(raw)
-    return F.when(t.rlike(r"^[+-]?[0-9]+\z"), t.try_cast("int"))
+    return F.when(_between_ends(t, "+", "0"), t.try_cast("int"))
 
 
 def to_boolean(raw: Column) -> Column:
@@ -46,12 +56,13 @@ def to_amount(raw: Column) -> Column:
     """Exact money in decimal(18,2), rounded half away from zero; null when invalid.
 
     Valid text is an optional sign and digits with at most one dot and at least
-    one digit; exponents, currency signs and NaN are rejected by the pattern.
+    one digit; exponents, currency signs and NaN are rejected.
     Values whose rounded magnitude reaches 10^16 overflow decimal(18,2) and
     become null through ``try_cast``.
     """
     t = normalize_amount_text(raw)
-    ok = t.rlike(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)\z")
+    ascii_only = F.octet_length(t) == F.char_length(t)
+    ok = _between_ends(t, "+", ".") & ascii_only & ~t.contains("e") & ~t.contains("E")
     return F.when(ok, t.try_cast("decimal(18,2)"))
 
 

@@ -13,6 +13,7 @@ Both compare case- and accent-insensitively through :func:`fold`.
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
 from functools import reduce
 
@@ -53,6 +54,16 @@ def fold(col: Column) -> Column:
     )
 
 
+def _like(text: Column, pattern: str) -> Column:
+    """``text LIKE pattern``, tried only on texts that hold the pattern's longest plain part.
+
+    A pattern with ``_`` is matched as a regular expression, which few texts need.
+    """
+    if "_" not in pattern or "\\" in pattern:
+        return text.like(pattern)
+    return text.contains(max(re.split("[%_]", pattern), key=len)) & text.like(pattern)
+
+
 @dataclass(frozen=True)
 class ProductRules:
     include_patterns: tuple[str, ...] = INCLUDE_PATTERNS
@@ -66,8 +77,8 @@ class ProductRules:
         projection, so the nine tests share it.
         """
         folded = fold(raw_product) if folded is None else folded
-        include = reduce(lambda a, b: a | b, [folded.like(p) for p in self.include_patterns])
-        exclude = reduce(lambda a, b: a | b, [folded.like(p) for p in self.exclude_patterns])
+        include = reduce(lambda a, b: a | b, [_like(folded, p) for p in self.include_patterns])
+        exclude = reduce(lambda a, b: a | b, [_like(folded, p) for p in self.exclude_patterns])
         return include & ~exclude
 
     def activity(

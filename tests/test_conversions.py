@@ -55,6 +55,21 @@ def test_months(spark):
     assert got == [3, 5, 0, None, None, None, None, None, None, 2, -1, None]
 
 
+def test_numbers_among_other_characters(spark):
+    """Made-up texts that a cast takes for numbers and the rules do not."""
+    around = [a + "1" + b for a, b in [("\t", ""), ("", "\n"), ("\x00", ""), ("", "\x7f"), ("", "\xa0"), ("\x1f", "\x1f")]]
+    inside = ["1e2", "1E2", "1٣", "٣1", "1٣1", "1-", "/1", ",", "+-1", "+"]
+    for convert in (to_client_id, to_month, to_amount):
+        assert _apply(spark, convert, around + inside) == [None] * 16, convert
+    assert _apply(spark, to_amount, ["+1.", "-.5"]) == [D("1.00"), D("-0.50")]
+
+
+def test_numbers_need_no_regular_expression(spark):
+    texts = spark.createDataFrame([("1",)], "v string")
+    plan = texts.select(*[f(F.col("v")) for f in (to_client_id, to_month, to_amount)])._jdf.queryExecution().optimizedPlan()
+    assert "RLIKE" not in plan.toString()
+
+
 PRODUCTS = [
     ("PIX_SALE", True, True),
     ("COFRINHO_APORTE_MANUAL", True, True),
