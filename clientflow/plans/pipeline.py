@@ -23,7 +23,7 @@ from clientflow.rules import DEFAULT_RULES, ProductRules
 from clientflow.schemas import BRONZE_TEXT, GOLD, RAW_COLUMNS, SILVER, SILVER_COLUMNS, SILVER_COMMENT
 from clientflow.sources.catalog import declare_table, refill_table
 from clientflow.sources.csv_files import parse_csv_lines, read_csv_lines
-from clientflow.sources.tables import read_table, table_exists, write_layer
+from clientflow.sources.tables import files_per_task, read_table, table_exists, write_layer
 
 MONTH = "month_date_transaction"
 ON_INVALID = ("quarantine", "fail")
@@ -116,11 +116,12 @@ def write_silver(
         quarantine = quarantine_rows(staged).dropDuplicates(["source_file", "line_no"])
         write_layer(quarantine, paths.quarantine, mode=mode)
     stored = read_table(spark, paths.silver, SILVER) if mode == "append" and table_exists(spark, paths.silver) else None
-    silver = repair_registration(valid_rows(staged), stored).select(*SILVER_COLUMNS)
+    valid = valid_rows(staged)
+    silver = repair_registration(valid, stored).select(*SILVER_COLUMNS)
     if stored is not None:
         last = stored.agg(F.max("id")).first()[0] or 0
         silver = silver.withColumn("id", F.col("id") + F.lit(last))
-    write_layer(silver, paths.silver, (MONTH,), mode=mode)
+    write_layer(silver, paths.silver, (MONTH,), mode=mode, task_files=files_per_task(valid, MONTH))
     return read_table(spark, paths.silver, SILVER)
 
 
@@ -202,7 +203,8 @@ def refill_layers(
     refill_table(bronze, tables["bronze"])
     staged = stage_typed(spark, bronze, paths.typed, rules)
     write_layer(quarantine_rows(staged).dropDuplicates(["source_file", "line_no"]), paths.quarantine)
-    silver = refill_table(repair_registration(valid_rows(staged)), tables["silver"], (MONTH,))
+    valid = valid_rows(staged)
+    silver = refill_table(repair_registration(valid), tables["silver"], (MONTH,), files_per_task(valid, MONTH))
     refill_table(gold_ops.build_gold(silver, rules), tables["gold"], (MONTH,))
 
 

@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
+from clientflow.sources.tables import PARQUET_OPTIONS, grouped
+
 
 def _text(value: str) -> str:
     return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
@@ -35,24 +37,24 @@ def declare_table(
     partition_by: tuple[str, ...] = (),
 ) -> None:
     """Declare a Parquet table with the comments of its schema; keep it if it is declared already."""
+    options = ", ".join(f"{_text(key)} = {_text(value)}" for key, value in PARQUET_OPTIONS.items())
     spark.sql(
-        f"CREATE TABLE IF NOT EXISTS {name} ({', '.join(map(_column, schema.fields))}) USING parquet"
+        f"CREATE TABLE IF NOT EXISTS {name} ({', '.join(map(_column, schema.fields))}) USING parquet OPTIONS ({options})"
         + (f" PARTITIONED BY ({', '.join(partition_by)})" if partition_by else "")
         + (f" COMMENT {_text(comment)}" if comment else "")
         + f" LOCATION {_text(path)}"
     )
 
 
-def refill_table(df: DataFrame, name: str, partition_by: tuple[str, ...] = ()) -> DataFrame:
+def refill_table(df: DataFrame, name: str, partition_by: tuple[str, ...] = (), task_files: int = 0) -> DataFrame:
     """Replace the rows of a declared table, columns matched by name; return the table.
 
-    Rows are regrouped by the partition columns first, large partitions split.
+    Rows are regrouped by the partition columns first, large partitions split,
+    unless each task can write ``task_files`` files of its own.
     """
     spark = df.sparkSession
-    rows = df.select(*spark.table(name).columns)
-    if partition_by:
-        rows = rows.hint("rebalance", *partition_by)
-    rows.write.insertInto(name, overwrite=True)
+    with grouped(df.select(*spark.table(name).columns), partition_by, task_files) as rows:
+        rows.write.insertInto(name, overwrite=True)
     return spark.table(name)
 
 

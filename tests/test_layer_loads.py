@@ -11,6 +11,7 @@ from clientflow.plans import jobs
 from clientflow.plans.pipeline import LayerPaths, declare_layers, load_csv_folder, refill_layers, write_silver
 from clientflow.schemas import SILVER_COLUMNS
 from clientflow.sources.catalog import data_dictionary, declare_table, refill_table
+from clientflow.sources import tables as stored_tables
 from clientflow.sources.csv_files import export_csv, parse_csv_lines, read_csv_files, read_csv_lines
 from helpers import bronze_rows
 
@@ -72,6 +73,28 @@ def test_comment_with_quotes(spark, scratch):
     assert data_dictionary(spark, {"t": "quoted_comment"}).first()["table_comment"] == "it's a \\ \"test\""
 
 
+def test_large_tables_are_written_without_regrouping(spark, small_dir, scratch, monkeypatch):
+    setting = "spark.sql.maxConcurrentOutputFileWriters"
+    raw, before = jobs.raw(spark, small_dir), spark.conf.get(setting)
+    found = []
+    for name, rows in (("regrouped", 10**9), ("direct", 1)):
+        monkeypatch.setattr(stored_tables, "ROWS_PER_FILE", rows)
+        silver = write_silver(spark, raw, LayerPaths(f"{scratch}/{name}"))
+        tables = declare_layers(spark, f"{name}_test", f"{scratch}/{name}")
+        refill_layers(spark, raw, tables, LayerPaths(f"{scratch}/{name}"))
+        found.append([Counter(tuple(r) for r in t.select(*SILVER_COLUMNS).collect()) for t in (silver, spark.table(tables["silver"]))])
+        assert stored_tables.files_per_task(silver, "month_date_transaction") == (6 if name == "direct" else 0)
+    assert found[0] == found[1] and found[0][0] == found[0][1]
+    assert spark.conf.get(setting) == before
+    with stored_tables.grouped(silver, ("month_date_transaction",), 6) as rows:
+        assert rows is silver
+
+
+def test_ids_take_little_space(spark, scratch):
+    stored_tables.write_layer(spark.range(0, 400_000, 1, 1), f"{scratch}/ids")
+    assert sum(os.path.getsize(f"{scratch}/ids/{f}") for f in os.listdir(f"{scratch}/ids")) < 400_000
+
+
 HEADER = "client_id,month_date_transaction,registration_month_date,product_type,direction,client_action,is_approved,total_value"
 
 
