@@ -135,9 +135,10 @@ def write_gold(
     """Aggregate silver into gold and replace the gold table; return gold as stored.
 
     The stored table is checked: client and month must identify each row.
+    Gold made from a large silver table is written without regrouping it, too.
     """
     gold = gold_ops.build_gold(silver, rules, keep_other_only)
-    write_layer(gold, paths.gold, (MONTH,))
+    write_layer(gold, paths.gold, (MONTH,), task_files=files_per_task(silver, MONTH))
     stored = read_table(spark, paths.gold, GOLD)
     if not quality.key_check(stored).isEmpty():
         raise ValueError(f"client and month repeat in {paths.gold}")
@@ -205,7 +206,7 @@ def refill_layers(
     write_layer(quarantine_rows(staged).dropDuplicates(["source_file", "line_no"]), paths.quarantine)
     valid = valid_rows(staged)
     silver = refill_table(repair_registration(valid), tables["silver"], (MONTH,), files_per_task(valid, MONTH))
-    refill_table(gold_ops.build_gold(silver, rules), tables["gold"], (MONTH,))
+    refill_table(gold_ops.build_gold(silver, rules), tables["gold"], (MONTH,), files_per_task(silver, MONTH))
 
 
 def load_csv_folder(

@@ -144,6 +144,14 @@ def test_delivery(spark, case):
     assert found["matrix", "categoria"]["rows"] == 5
 
 
+def test_delivered_matrix_is_computed_once(spark, small_dir, monkeypatch):
+    given = {}
+    monkeypatch.setattr(jobs, "deliver", lambda spark, tables, folder: given.update(tables))
+    jobs.delivery_package(spark, small_dir)
+    assert "Window" not in given["matrix"]._jdf.queryExecution().executedPlan().toString()
+    assert given["matrix"].collect() == jobs.lifecycle_matrix(spark, small_dir).collect()
+
+
 def test_delivery_replaces_and_checks(spark, scratch):
     """Made-up texts that a CSV file can easily lose; the second delivery is smaller."""
     rows = [("", None, None), (None, "", True), (' "a",\n', "\r", False), ("é", "x\\", True), ("é", "x\\", True)]

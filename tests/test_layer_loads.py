@@ -8,7 +8,7 @@ import pytest
 
 from clientflow.operators.silver import type_rows, valid_rows
 from clientflow.plans import jobs
-from clientflow.plans.pipeline import LayerPaths, declare_layers, load_csv_folder, refill_layers, write_silver
+from clientflow.plans.pipeline import LayerPaths, declare_layers, load_csv_folder, refill_layers, write_gold, write_silver
 from clientflow.schemas import SILVER_COLUMNS
 from clientflow.sources.catalog import data_dictionary, declare_table, refill_table
 from clientflow.sources import tables as stored_tables
@@ -90,6 +90,23 @@ def test_large_tables_are_written_without_regrouping(spark, small_dir, scratch,
         assert rows is silver
 
 
+def test_gold_of_large_tables_is_written_without_regrouping(spark, small_dir, scratch, monkeypatch):
+    silver = write_silver(spark, jobs.raw(spark, small_dir), LayerPaths(scratch))
+    setting, found = "spark.sql.adaptive.coalescePartitions.enabled", []
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "false")  # keeps this small table in several tasks
+    try:
+        for rows in (10**9, 1):
+            monkeypatch.setattr(stored_tables, "ROWS_PER_FILE", rows)
+            gold = write_gold(spark, silver, LayerPaths(scratch))
+            found.append((len(gold.inputFiles()), Counter(tuple(r) for r in gold.collect())))
+    finally:
+        spark.conf.set(setting, before)
+    (regrouped, same), (direct, rows) = found
+    months = len({r[1] for r in rows})
+    assert regrouped == months < direct and same == rows
+
+
 def test_ids_take_little_space(spark, scratch):
     stored_tables.write_layer(spark.range(0, 400_000, 1, 1), f"{scratch}/ids")
     assert sum(os.path.getsize(f"{scratch}/ids/{f}") for f in os.listdir(f"{scratch}/ids")) < 400_000
