@@ -1,11 +1,13 @@
 """Classifiers by their held-out accuracy, mixing by the shares it reaches."""
 
+import tracemalloc
 from types import SimpleNamespace
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from clientflow.llm import jobs, mixing
+from clientflow.llm import jobs, mixing, toxicity
 from clientflow.llm.compression_quality import score_quality, train_quality
 from clientflow.llm.mixing import domain_posteriors, fit_domains, fit_rates, rate
 from clientflow.llm.toxicity import score_toxicity, train_toxicity
@@ -69,6 +71,25 @@ def test_domains_are_learnt_a_few_megabytes_at_a_time(documents, monkeypatch):
     assert sum(sizes) > 2 * SLICE_BYTES and max(sizes) < 1.5 * SLICE_BYTES
 
 
+def _peak_mb(run):
+    """Megabytes that Python and numpy take at most while ``run`` runs, besides what they held before."""
+    tracemalloc.start()
+    try:
+        run()
+        return tracemalloc.get_traced_memory()[1] / 1e6
+    finally:
+        tracemalloc.stop()
+
+
+def test_fitting_takes_little_memory(documents, prose):
+    """Models are fitted next to all that Spark's driver holds."""
+    texts = [prose(i, 40) * 5 for i in range(2000)]
+    assert _peak_mb(lambda: toxicity.fit(pa.array(texts[:500]), pa.array(texts[500:]), 0.2)) < 70
+    table = documents(enumerate(texts))
+    labelled = table.select("doc_id", F.when(F.col("doc_id") % 2 == 0, "a").otherwise("b").alias("domain"))
+    assert _peak_mb(lambda: fit_domains(table, labelled)) < 25
+
+
 def test_rates_without_labels_stay_one(documents):
     table = documents([(1, "some words")])
     model = fit_domains(table, table.select("doc_id", F.lit(None).cast("string").alias("domain")))
