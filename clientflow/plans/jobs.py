@@ -386,7 +386,7 @@ def delivery_package(spark: SparkSession, source_dir: str) -> DataFrame:
     bronze = raw(spark, source_dir)
     silver = write_silver(spark, bronze, paths)
     gold = write_gold(spark, silver, paths)
-    matrix = lifecycle.lifecycle_matrix(gold).checkpoint()  # read twice: to deliver it and to compare the files with it
+    matrix = lifecycle.lifecycle_matrix(gold).checkpoint()  # stored before it is delivered, like the other tables
     tables = {"bronze": bronze.select(*RAW_COLUMNS), "silver": silver, "gold": gold, "matrix": matrix}
     return deliver(spark, tables, f"{paths.root}/delivery")
 

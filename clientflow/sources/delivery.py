@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DataType, StringType
 
@@ -34,8 +34,8 @@ def deliver(spark: SparkSession, tables: dict[str, DataFrame], folder: str, no_t
     """Write tables as CSV, a folder each, and return the control totals of the files as read back.
 
     An earlier delivery in ``folder`` is replaced. Files that do not read back
-    as the tables they were made from raise a ValueError, so tables must give
-    the same rows each time they are read. One row per table and column:
+    as the rows written to them raise a ValueError; those are digested while
+    they are written, so each table is read once. One row per table and column:
     ``position`` from 1, ``rows``, ``null_values``, and ``control_total``: the
     sum of numbers, the characters of texts, or the number of true values, 0
     without any. Columns named in ``no_total``, whose values carry no meaning,
@@ -44,7 +44,8 @@ def deliver(spark: SparkSession, tables: dict[str, DataFrame], folder: str, no_t
     reports = []
     for name, table in tables.items():
         path = f"{folder}/{name}"
-        export_csv(table, path)
+        written = Observation()
+        export_csv(table.observe(written, _content(table).alias("content")), path)
         fields = table.schema.fields
         back = read_csv_files(spark, path, table.columns).select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in fields])
         columns = [
@@ -58,7 +59,7 @@ def deliver(spark: SparkSession, tables: dict[str, DataFrame], folder: str, no_t
             for position, f in enumerate(fields, 1)
         ]
         read = back.agg(F.array(*columns).alias("columns"), _content(back).alias("content")).checkpoint()
-        if read.first()["content"] != table.agg(_content(table)).first()[0]:
+        if read.first()["content"] != written.get["content"]:
             raise ValueError(f"{path} does not read back as the table {name}")
         reports.append(read.select(F.lit(name).alias("table_name"), F.inline("columns")))
     return reduce(DataFrame.unionByName, reports)

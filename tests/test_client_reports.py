@@ -161,3 +161,13 @@ def test_delivery_replaces_and_checks(spark, scratch):
     assert {r["rows"] for r in deliver(spark, {"t": table.limit(0)}, scratch).collect()} == {0}
     with pytest.raises(ValueError):  # a lone NUL stands for null in these files
         deliver(spark, {"t": spark.createDataFrame([("\0",)], "a string")}, scratch)
+
+
+def test_delivery_reads_each_table_once(spark, scratch):
+    """Nulls, empty texts and a repeated row, spread over tasks that count the rows they read."""
+    rows = [("", None), (None, ""), ("twice", "x"), ("twice", "x")]
+    read = spark.sparkContext.accumulator(0)
+    counted = spark.sparkContext.parallelize(rows, 3).map(lambda row: (read.add(1), row)[1])
+    found = deliver(spark, {"t": spark.createDataFrame(counted, "a string, b string")}, scratch).collect()
+    assert [tuple(r) for r in found] == [("t", "a", 1, 4, 1, 10), ("t", "b", 2, 4, 1, 2)]
+    assert read.value == len(rows)
