silver_append_batch: write a batch without regrouping and sorting it

Symptom: the append spilled to disk while it wrote silver.
Evidence: all rows of a batch share one partition value, yet every row was shuffled by it and then sorted by it in each writing task. Over 6.9 million rows, in a 2 GB JVM, that sort spilled 204 MB and held up to 168 MB in a task.
Fix: a batch is written straight to its own partition folder. Invalid rows, few in each task, are still gathered into few files. The gold stream stores its tables in the same way.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1592 -> 1569 s, shuffle 4.72 -> 1.87 GB, spill 0.15 -> 0.00 GB, read 4.06 -> 4.07 GB, longest task 32 -> 36 s, peak JVM execution memory of a task 940 -> 940 MB; at 6 GB of input CPU 8104 -> 7504 s, shuffle 28.33 -> 11.40 GB, spill 8.24 -> 0.83 GB, read 24.52 -> 24.27 GB, longest task 64 -> 63 s, peak JVM execution memory of a task 1778 -> 1778 MB; with hot keys, at 1 GB of input CPU 1592 -> 1520 s, shuffle 4.49 -> 1.69 GB, spill 0.00 -> 0.00 GB, read 3.97 -> 3.97 GB, longest task 34 -> 36 s, peak JVM execution memory of a task 839 -> 839 MB.

@@ -74,8 +74,17 @@ def _run(stream: DataFrame, handler, checkpoint: str) -> None:
 
 
 def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
-    """Replace this batch's partition of a batch-keyed table (idempotent on replay)."""
-    write_layer(df.withColumn(BATCH, F.lit(batch_id)), path, (BATCH,), dynamic_partitions=True)
+    """Replace this batch's partition of a batch-keyed table (idempotent on replay).
+
+    All rows belong to one partition, so they are written to its folder as they
+    come, without being regrouped and sorted by it.
+    """
+    write_layer(df, f"{path}/{BATCH}={batch_id}")
+
+
+def _write_quarantine(typed: DataFrame, path: str, batch_id: int) -> None:
+    """Replace this batch's invalid rows; being few of each task's rows, they are gathered into few files."""
+    _write_batch(quarantine_rows(typed).hint("rebalance"), path, batch_id)
 
 
 def _last_snapshot_before(batch_id: int, every: int) -> int | None:
@@ -185,7 +194,7 @@ def append_silver(
         load = F.coalesce("received_at", F.lit(0).cast("timestamp"))
         folder = f"{typed_path}/{BATCH}={batch_id}"
         typed = stage_typed(spark, batch.withColumn("load", load), folder, rules, ("source_file", "line_no", "load"))
-        _write_batch(quarantine_rows(typed), quarantine_path, batch_id)
+        _write_quarantine(typed, quarantine_path, batch_id)
         valid = valid_rows(typed, ("id", "load"))
         batch_months = valid.groupBy(CLIENT, "load").agg(F.min(MONTH).alias("first_month"))
         earlier = _before(spark, months_path, batch_id, "client_id bigint, load timestamp, first_month int").drop(BATCH)
@@ -331,7 +340,7 @@ def upsert_gold(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         typed = stage_typed(spark, batch, f"{typed_path}/{BATCH}={batch_id}", rules)
-        _write_batch(quarantine_rows(typed), quarantine_path, batch_id)
+        _write_quarantine(typed, quarantine_path, batch_id)
         batch_partials = _partials(valid_rows(typed), rules)
         _write_batch(batch_partials, partials_path, batch_id)
         partials = _partials_through(

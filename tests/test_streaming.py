@@ -113,3 +113,26 @@ def test_silver_append_repairs_with_what_is_known(spark, landed, files_per_batch
     assert spark.read.parquet(paths.table("silver_appended_quarantine")).where(F.col("client_id") == "x").count() == 2
     # Every delivered row was typed once and stored, for all steps to read.
     assert spark.read.parquet(paths.table("silver_appended_typed")).count() == sum(map(len, batches))
+
+
+def test_a_batch_is_stored_as_it_comes_and_replaced_on_replay(spark, scratch):
+    """Each task writes its own rows: none are moved to another task first."""
+    path = os.path.join(scratch, "table")
+    rows = spark.range(0, 90, 1, 3)
+    for batch_id, below in ((4, 90), (5, 90), (4, 60)):
+        deliveries._write_batch(rows.where(F.col("id") < below), path, batch_id)
+    stored = spark.read.parquet(path)
+    assert {tuple(r) for r in stored.groupBy("batch_id").count().collect()} == {(4, 60), (5, 90)}
+    assert len(stored.inputFiles()) == 5
+
+
+def test_silver_append_goes_on_after_a_batch_without_valid_rows(spark, scratch):
+    """Made-up deliveries: the first has nulls and a wrong client only, the second repeats a row."""
+    good = ("7", "2", "0", "PIX_SALE", "IN", "true", "true", "1")
+    bad = [(None,) * 8 + ("a.csv", 2, None), ("x", *good[1:], "a.csv", 3, DAY)]
+    paths = StreamPaths(os.path.join(scratch, "tables"))
+    files = _land(spark, os.path.join(scratch, "landing"), [bad, [(*good, "b.csv", 2, DAY)] * 2])
+    silver = append_silver(spark, read_deliveries(spark, files, files_per_batch=1), paths)
+    assert [tuple(r)[1:4] for r in silver.collect()] == [(7, 2, 2)] * 2
+    assert silver.where("id > 0").select("id").distinct().count() == 2
+    assert spark.read.parquet(paths.table("silver_appended_quarantine")).count() == 2
