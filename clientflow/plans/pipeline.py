@@ -205,8 +205,9 @@ def refill_layers(
     staged = stage_typed(spark, bronze, paths.typed, rules)
     write_layer(quarantine_rows(staged).dropDuplicates(["source_file", "line_no"]), paths.quarantine)
     valid = valid_rows(staged)
-    silver = refill_table(repair_registration(valid), tables["silver"], (MONTH,), files_per_task(valid, MONTH))
-    refill_table(gold_ops.build_gold(silver, rules), tables["gold"], (MONTH,), files_per_task(silver, MONTH))
+    files = files_per_task(valid, MONTH)  # silver holds the same rows and months, so this serves gold too
+    silver = refill_table(repair_registration(valid), tables["silver"], (MONTH,), files)
+    refill_table(gold_ops.build_gold(silver, rules), tables["gold"], (MONTH,), files)
 
 
 def load_csv_folder(

@@ -7,7 +7,7 @@ from decimal import Decimal
 import pytest
 
 from clientflow.operators.silver import type_rows, valid_rows
-from clientflow.plans import jobs
+from clientflow.plans import jobs, pipeline
 from clientflow.plans.pipeline import LayerPaths, declare_layers, load_csv_folder, refill_layers, write_gold, write_silver
 from clientflow.schemas import SILVER_COLUMNS
 from clientflow.sources.catalog import data_dictionary, declare_table, refill_table
@@ -90,6 +90,18 @@ def test_large_tables_are_written_without_regrouping(spark, small_dir, scratch,
         assert rows is silver
 
 
+def test_refill_counts_its_rows_once(spark, scratch, monkeypatch):
+    """Made-up rows: one comes twice, one is all null, one has a wrong client."""
+    good, counted = ("7", "2", "0", "PIX_SALE", "IN", "true", "true", "1"), []
+    count = pipeline.files_per_task
+    monkeypatch.setattr(pipeline, "files_per_task", lambda *asked: counted.append(asked) or count(*asked))
+    tables = declare_layers(spark, "counted_once", scratch)
+    refill_layers(spark, bronze_rows(spark, [good, good, (None,) * 8, ("x", *good[1:])]), tables, LayerPaths(scratch))
+    assert len(counted) == 1
+    assert [tuple(r)[1:4] for r in spark.table(tables["silver"]).select(*SILVER_COLUMNS).collect()] == [(7, 2, 2)] * 2
+    assert [r["total_tpv_in_banking"] for r in spark.table(tables["gold"]).collect()] == [2]
+
+
 def test_gold_of_large_tables_is_written_without_regrouping(spark, small_dir, scratch, monkeypatch):
     silver = write_silver(spark, jobs.raw(spark, small_dir), LayerPaths(scratch))
     setting, found = "spark.sql.adaptive.coalescePartitions.enabled", []
